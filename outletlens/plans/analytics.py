@@ -233,9 +233,9 @@ def quarantine_bad_measure_rows(spark: SparkSession, root: str) -> DataFrame:
 
     typed = quarantine_split(current_rows(read_table(spark, root, "model_sales_sheet")))
     out = run_dir(spark, "quarantine_bad_measure_rows")
-    marked = typed.withColumn("quarantined", F.col("reason").isNotNull())
-    marked.write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
+    kind = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    typed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/split")
+    split = spark.read.schema(typed.schema).parquet(f"{out}/split")
     return split.select("row_seq", "outlet_code", "model", "total", "new_line", "port_in", "upgrade", "reason")
 
 
