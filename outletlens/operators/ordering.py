@@ -2,9 +2,12 @@
 
 Spark has no row order, so positions are computed. ``assign_positions`` numbers rows 1..n in a
 global sort order without pulling them into one task: rows are range-partitioned on the sort keys
-and sorted inside each partition, a per-partition row count (one row per partition) gives each
-partition its offset, and the offsets are broadcast back. This is ``zipWithIndex`` expressed with
-DataFrame operators; the broadcast side is bounded by the number of partitions.
+and sorted inside each partition, tagged with their partition and index, and materialised once
+in the shared checkpoint folder. A per-partition row count over the materialised rows (one row
+per partition) gives each partition its offset, and the offsets are broadcast back. This is
+``zipWithIndex`` expressed with DataFrame operators; the broadcast side is bounded by the number
+of partitions. Materialising matters: two separately planned range shuffles sample different
+boundaries, so counts and rows must come from the same partitioned data.
 """
 
 from __future__ import annotations
@@ -15,6 +18,14 @@ from pyspark.sql import functions as F
 _ID_BITS = 33  # monotonically_increasing_id puts the partition id above the low 33 bits
 
 
+def ensure_checkpoint_dir(spark) -> None:
+    """Point reliable checkpoints at the shared work folder when the session has none yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        from outletlens.sources.warehouse import base_dir
+
+        spark.sparkContext.setCheckpointDir(f"{base_dir(spark)}/outletlens/_checkpoints")
+
+
 def assign_positions(
     df: DataFrame,
     order: list[Column],
@@ -34,6 +45,8 @@ def assign_positions(
     tagged = tagged.withColumn("_pos_part", F.shiftrightunsigned(F.col("_pos_mid"), _ID_BITS)).withColumn(
         "_pos_idx", F.col("_pos_mid") - F.shiftleft(F.col("_pos_part"), _ID_BITS)
     )
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a global window over it is tiny.
     offsets = counts.withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.operators import directory as ops
-from outletlens.operators.ordering import assign_positions
+from outletlens.operators.ordering import assign_positions, ensure_checkpoint_dir
 from outletlens.sources.tables import DIRECTORY, DIRECTORY_COLUMNS, current_rows, read_table
 from outletlens.sources.warehouse import read_version, run_dir, write_version
 
@@ -62,13 +62,6 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    from outletlens.sources.warehouse import base_dir
-
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base_dir(spark)}/outletlens/_checkpoints")
-
-
 def replay_edit_log(spark: SparkSession, root: str, target: str | None = None, batch_edits: int = BATCH_EDITS) -> DataFrame:
     """Replay the whole edit log on the current directory; returns the final directory with positions.
 
@@ -76,7 +69,7 @@ def replay_edit_log(spark: SparkSession, root: str, target: str | None = None, b
     the last completed batch.
     """
     target = target or f"{run_dir(spark, 'apply_directory_edit_log')}/{DIRECTORY}"
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     base = current_rows(read_table(spark, root, DIRECTORY))
     ops.require_rows(base, "directory")
     first = int(base.agg(F.max("version")).first()[0])

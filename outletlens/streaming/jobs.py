@@ -219,10 +219,11 @@ def run_directory_edit_apply(
     rewrites its own version from the version before it, so restarts neither lose nor repeat
     edits. ``base`` is the directory the stream starts from.
     """
-    from outletlens.plans.edit_log import _ensure_checkpoint_dir, apply_edit_batch
+    from outletlens.operators.ordering import ensure_checkpoint_dir
+    from outletlens.plans.edit_log import apply_edit_batch
     from outletlens.sources.warehouse import read_version, write_version
 
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
 
     first = int(base.agg(F.max("version")).first()[0]) + 1
 
