@@ -279,43 +279,37 @@ def first_row_per_outlet(spark: SparkSession, root: str) -> DataFrame:
 OVERVIEW_NON_MEASURES = {"version", "uploaded_at", "row_seq", "address", "bundle_rate", *IDENTITY}
 
 
-def _unstack(df: DataFrame, keys: list[str], stats: dict[str, dict[str, Column]]) -> DataFrame:
-    """One aggregate pass computing ``stats[column][name]`` per key, reshaped to one row per column."""
-    flat = []
-    for c, s in stats.items():
-        for name, expr in s.items():
-            flat.append(expr.alias(f"{c}\u0001{name}"))
-    agg = df.groupBy(*keys).agg(*flat)
-    entries = []
-    for c, s in stats.items():
-        entries.append(F.struct(F.lit(c).alias("column_name"), *[F.col(f"`{c}\u0001{n}`").alias(n) for n in s]))
-    return agg.select(*keys, F.inline(F.array(*entries)))
+def _cells_long(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """(keys, column_name, value, t, n): one row per cell, trimmed text and lenient number.
+
+    The unpivot is a generator feeding the partial aggregate directly, so the exchange after it
+    carries one partial row per (key, column) and task, never the cells themselves.
+    """
+    long = df.select(*keys, *cols).unpivot(keys, cols, "column_name", "value")
+    t = clean("value")
+    return long.select(
+        *keys,
+        "column_name",
+        "value",
+        t.alias("t"),
+    ).withColumn("n", F.when(F.col("t").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col("t").try_cast("double")))
 
 
 def measure_cell_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per measure column and branch: cells, NULLs, blanks, unparsable, fractional, and the sum."""
     ov = current_rows(read_table(spark, root, "overview_sheet"))
     measures = [c for c in ov.columns if c not in OVERVIEW_NON_MEASURES]
-    stats = {}
-    for m in measures:
-        n = num(m)
-        stats[m] = {
-            "cells": F.count(F.lit(1)),
-            "nulls": F.count_if(F.col(m).isNull()),
-            "blanks": F.count_if(F.col(m).isNotNull() & (clean(m) == F.lit(""))),
-            "bad": F.count_if(~is_blank(m) & n.isNull()),
-            "fractional": F.count_if(F.coalesce(n != F.floor(n), F.lit(False))),
-            "sum_value": _sum0(n),
-        }
-    out = _unstack(ov, ["branch"], stats)
-    return out.select("column_name", "branch", "cells", "nulls", "blanks", "bad", "fractional", "sum_value")
-
-
-def _date_cell(c: str) -> Column:
-    t = clean(c)
-    iso = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
-    md = t.rlike(r"^[0-9]{2}/[0-9]{2}$") & F.try_to_date(F.concat(F.lit("2000/"), t), "yyyy/MM/dd").isNotNull()
-    return F.coalesce(iso | md, F.lit(False))
+    cells = _cells_long(ov, ["branch"], measures)
+    blank = F.coalesce(F.col("t") == F.lit(""), F.lit(True))
+    n = F.col("n")
+    return cells.groupBy("column_name", "branch").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(F.col("value").isNotNull() & blank).alias("blanks"),
+        F.count_if(~blank & n.isNull()).alias("bad"),
+        F.count_if(F.coalesce(n != F.floor(n), F.lit(False))).alias("fractional"),
+        _sum0(n).alias("sum_value"),
+    )
 
 
 PROFILE_SKIP = {*IDENTITY, "sheet", "cohort"}
@@ -327,22 +321,23 @@ def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
     for name, sheet_col in SALES_TABLES.items():
         df = current_rows(read_table(spark, root, name), sheet_col)
         cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in PROFILE_SKIP]
-        stats = {}
-        for c in cols:
-            n = num(c)
-            stats[c] = {
-                "cells": F.count(F.lit(1)),
-                "blank": F.count_if(is_blank(c)),
-                "numeric": F.count_if(~is_blank(c) & n.isNotNull()),
-                "dates": F.count_if(~is_blank(c) & _date_cell(c)),
-                "whole": F.coalesce(F.bool_and(F.when(n.isNotNull(), n == F.floor(n))), F.lit(True)),
-                "unit": F.coalesce(F.bool_and(F.when(n.isNotNull(), n.between(0, 1))), F.lit(True)),
-            }
         keyed = df.withColumn("_sheet", sheet_label(name, sheet_col))
-        parts.append(_unstack(keyed, ["_sheet"], stats).withColumn("dataset", F.lit(name)))
-    out = parts[0]
+        parts.append(_cells_long(keyed, ["_sheet"], cols).withColumn("dataset", F.lit(name)))
+    cells = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        cells = cells.unionByName(p)
+    t, n = F.col("t"), F.col("n")
+    blank = F.coalesce(t == F.lit(""), F.lit(True))
+    iso = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
+    md = t.rlike(r"^[0-9]{2}/[0-9]{2}$") & F.try_to_date(F.concat(F.lit("2000/"), t), "yyyy/MM/dd").isNotNull()
+    out = cells.groupBy("dataset", "_sheet", "column_name").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(blank).alias("blank"),
+        F.count_if(~blank & n.isNotNull()).alias("numeric"),
+        F.count_if(~blank & F.coalesce(iso | md, F.lit(False))).alias("dates"),
+        F.coalesce(F.bool_and(F.when(n.isNotNull(), n == F.floor(n))), F.lit(True)).alias("whole"),
+        F.coalesce(F.bool_and(F.when(n.isNotNull(), n.between(0, 1))), F.lit(True)).alias("unit"),
+    )
     nonblank = F.col("cells") - F.col("blank")
     chosen = (
         F.when((F.col("numeric") == nonblank) & (nonblank > 0) & F.col("whole"), F.lit("integer"))
