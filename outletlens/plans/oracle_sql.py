@@ -383,3 +383,146 @@ ORACLES = {
     "overview_month_over_month": OVERVIEW_MONTH_OVER_MONTH,
     "measure_cell_quality": MEASURE_CELL_QUALITY,
 }
+
+
+DAILY_WIRED_REPORT = f"""WITH {LOOKUP},
+kept AS (SELECT * FROM {filled(cur_by('daily_sheet', 'sheet'))} WHERE sheet = '신규개통I+T')
+SELECT CAST(row_number() OVER (ORDER BY {n('total')} DESC NULLS LAST, row_seq) AS INTEGER) AS position, false AS is_total, row_seq,
+  emp_id, emp_name, branch, center, outlet_code, outlet_name, {', '.join(f"{n(c)} AS {c}" for c in _DAYS)}
+FROM kept
+UNION ALL
+SELECT 0, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL, {', '.join(_daily_total(c) for c in _DAYS)} FROM kept"""
+
+ACTIVITY_COHORT_DETAIL = f"""WITH {LOOKUP},
+kept AS (SELECT * FROM {filled(cur_by('cohort_sheet', 'cohort'))} WHERE cohort IN ('전월가동(무선)', '2개월(유선)'))
+SELECT CAST(row_number() OVER (ORDER BY {n('prev_wireless')} DESC NULLS LAST, {n('prev_wired')} DESC NULLS LAST, cohort, row_seq) AS INTEGER) AS position,
+  cohort, row_seq, emp_id, emp_name, branch, center, outlet_code, outlet_name, active_flag,
+  {n('prev_wireless')} AS prev_wireless, {n('prev_wired')} AS prev_wired
+FROM kept"""
+
+BOARD_PAGE = """WITH c AS (SELECT count(*) AS total FROM board_messages),
+p AS (SELECT *, row_number() OVER (ORDER BY id DESC) - 1 AS idx FROM board_messages ORDER BY id DESC LIMIT 15),
+r AS (SELECT message_id, list({'id': id, 'user': "user", 'text': text, 'time': time} ORDER BY id) AS replies FROM board_replies
+      WHERE message_id IN (SELECT id FROM p) GROUP BY message_id)
+SELECT p.id, p."user", p.text, p.time,
+  CASE WHEN p.image_filenames IS NULL OR trim(p.image_filenames) = '' THEN CAST([] AS VARCHAR[])
+       ELSE coalesce(CAST(p.image_filenames AS JSON)::VARCHAR[], CAST([] AS VARCHAR[])) END AS attachments,
+  coalesce(r.replies, []) AS replies, c.total - p.idx AS number, 1 AS page, CAST(ceil(c.total / 15.0) AS INTEGER) AS pages
+FROM p CROSS JOIN c LEFT JOIN r ON r.message_id = p.id"""
+
+_BASE = f"(SELECT * FROM {cur('outlet_directory')} d0)"
+_OUT = ", ".join(_DIR_COLS)
+
+
+def _numbered(rows: str) -> str:
+    return f"SELECT row_number() OVER (ORDER BY g, o, {', '.join(f'{c} NULLS FIRST' for c in _DIR_COLS)}) AS position, {_OUT} FROM ({rows})"
+
+
+DIRECTORY_UPSERT = f"""WITH ch AS (
+  SELECT edit_id, {t('outlet_code')} AS kc, {t('center')} AS kk, {t('outlet_name')} AS nm, {t('emp_id')} AS ei, {t('emp_name')} AS en,
+    {t('branch')} AS br, {t('address')} AS ad FROM directory_edits WHERE action = 'upsert'),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kc, kk ORDER BY edit_id DESC) AS rn FROM ch) WHERE rn = 1),
+base AS {_BASE}
+{_numbered(f'''SELECT 1 AS g, b.row_seq AS o, b.outlet_code,
+      CASE WHEN l.edit_id IS NOT NULL THEN l.nm ELSE b.outlet_name END AS outlet_name,
+      CASE WHEN l.edit_id IS NOT NULL THEN l.br ELSE b.branch END AS branch, b.center,
+      CASE WHEN l.edit_id IS NOT NULL THEN l.ei ELSE b.emp_id END AS emp_id,
+      CASE WHEN l.edit_id IS NOT NULL THEN l.en ELSE b.emp_name END AS emp_name,
+      CASE WHEN l.edit_id IS NOT NULL THEN l.ad ELSE b.address END AS address
+    FROM base b LEFT JOIN last l ON {t('b.outlet_code')} = l.kc AND {t('b.center')} = l.kk
+    UNION ALL
+    SELECT 2, edit_id, kc, nm, br, kk, ei, en, ad FROM last
+    WHERE NOT EXISTS (SELECT 1 FROM base b WHERE {t('b.outlet_code')} = last.kc AND {t('b.center')} = last.kk)''')}"""
+
+DIRECTORY_REPLACE_ROWS = f"""WITH ch AS (
+  SELECT edit_id, {', '.join(f"coalesce({t(c)}, '') AS n_{c}" for c in _DIR_COLS)} FROM directory_edits WHERE action = 'replace'),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY n_outlet_code ORDER BY edit_id DESC) AS rn FROM ch) WHERE rn = 1),
+base AS {_BASE}
+{_numbered(f'''SELECT 1 AS g, b.row_seq AS o, {', '.join(f"CASE WHEN l.edit_id IS NOT NULL THEN l.n_{c} ELSE b.{c} END AS {c}" for c in _DIR_COLS)}
+    FROM base b LEFT JOIN last l ON b.outlet_code = l.n_outlet_code
+    UNION ALL
+    SELECT 2, edit_id, {', '.join(f"n_{c}" for c in _DIR_COLS)} FROM last
+    WHERE n_outlet_code NOT IN (SELECT outlet_code FROM base WHERE outlet_code IS NOT NULL)''')}"""
+
+DIRECTORY_PATCH_CELLS = f"""WITH base AS (SELECT *, row_number() OVER (PARTITION BY row_seq ORDER BY {', '.join(f'{c} NULLS FIRST' for c in _DIR_COLS)}) AS cp FROM {_BASE}),
+targets AS (SELECT {k('outlet_code')} AS kk, min(row_seq) AS target FROM base WHERE outlet_code IS NOT NULL AND cp = 1 GROUP BY kk),
+p AS (SELECT edit_id, {k('outlet_code')} AS kk, field, {t('value')} AS value FROM directory_edits
+      WHERE action = 'patch' AND field IN ({', '.join(repr(c) for c in _DIR_COLS)})),
+last AS (SELECT target, field, arg_max(value, edit_id) AS value FROM p JOIN targets USING (kk) GROUP BY target, field),
+cells AS (SELECT target, {', '.join(f"bool_or(field = '{c}') AS has_{c}, max(value) FILTER (WHERE field = '{c}') AS v_{c}" for c in _DIR_COLS)}
+          FROM last GROUP BY target)
+{_numbered(f'''SELECT 1 AS g, b.row_seq AS o, {', '.join(f"CASE WHEN b.cp = 1 AND coalesce(c.has_{c}, false) THEN c.v_{c} ELSE {t('b.' + c)} END AS {c}" for c in _DIR_COLS)}, b.cp
+    FROM base b LEFT JOIN cells c ON b.row_seq = c.target''').replace('ORDER BY g, o,', 'ORDER BY g, o, cp,')}"""
+
+
+def _replace_scope(col: str, scope: str) -> str:
+    inside = f"coalesce(lower({t(col)}) = '{scope}', false)"
+    return f"""WITH base AS {_BASE}, up AS (SELECT * FROM outlet_directory WHERE version = 100)
+{_numbered(f"SELECT 1 AS g, row_seq AS o, {_OUT} FROM base WHERE NOT {inside} UNION ALL SELECT 2, row_seq, {_OUT} FROM up WHERE {inside}")}"""
+
+
+DIRECTORY_REPLACE_BRANCH = _replace_scope("branch", "누리지사")
+DIRECTORY_REPLACE_CENTER = _replace_scope("center", "한솔1센터")
+
+SIGNUP_APPROVAL = f"""WITH f AS (SELECT username, min(request_id) AS first_id FROM signup_requests WHERE {_VALID} GROUP BY username),
+pend AS (SELECT r.* FROM signup_requests r JOIN f ON r.request_id = f.first_id)
+SELECT emp_id, name, team1, team2, level, role, false AS is_new FROM staff_roster
+UNION ALL
+SELECT username, name, team1, team2, level, '사용자', true FROM pend WHERE username NOT IN (SELECT emp_id FROM staff_roster)"""
+
+DELETE_BOARD_MESSAGES = """WITH rc AS (SELECT message_id, count(*) AS reply_count FROM board_replies GROUP BY message_id)
+SELECT m.*, coalesce(rc.reply_count, 0) AS reply_count FROM board_messages m LEFT JOIN rc ON rc.message_id = m.id
+WHERE m.id NOT IN (SELECT id FROM board_messages WHERE time < '2026-08-01')"""
+
+
+def _bad(c: str) -> str:
+    return f"(NOT {blank(c)} AND {n(c)} IS NULL)"
+
+
+QUARANTINE_BAD_MEASURE_ROWS = f"""SELECT row_seq, {t('outlet_code')} AS outlet_code, {t('model')} AS model, {', '.join(f"{n(m)} AS {m}" for m in _MODEL_M)},
+  CASE WHEN coalesce({t('outlet_code')} = '', true) THEN 'outlet_code' {' '.join(f"WHEN {_bad(m)} THEN '{m}'" for m in _MODEL_M)} END AS reason
+FROM {cur('model_sales_sheet')} s"""
+
+MODEL_SALES_DEDUP = f"""SELECT version, row_seq, any_value({k('outlet_code')}) AS code_key, any_value(branch) AS branch, any_value(center) AS center,
+  any_value({t('model')}) AS model, {', '.join(f"any_value(CAST(trunc({n(m)}) AS BIGINT)) AS {m}" for m in _MODEL_M)}, CAST(count(*) AS INTEGER) AS copies
+FROM model_sales_sheet GROUP BY version, row_seq"""
+
+DAILY_LONG_FORM = f"""SELECT sheet, version, row_seq, code_key, branch, center, CAST(d.day AS INTEGER) AS day, d.u AS units FROM (
+  SELECT sheet, version, row_seq, {k('outlet_code')} AS code_key, branch, center,
+    unnest([{', '.join(f"{{'day': {i}, 'u': {n(f'day_{i:02d}')}}}" for i in range(1, 32))}]) AS d
+  FROM {cur_by('daily_sheet', 'sheet')} x) WHERE d.u IS NOT NULL"""
+
+OUTLET_CARD_REPORT = f"""WITH {LOOKUP},
+ov AS (SELECT {k('outlet_code')} AS code_key, {t('center')} AS center, row_seq, outlet_name, branch,
+         {n('postpaid')} AS postpaid, {n('port_in')} AS port_in, {n('bundle')} AS bundle, {n('bundle_base')} AS bundle_base
+       FROM {cur('overview_sheet')} s WHERE coalesce({k('outlet_code')} <> '', false)),
+cards AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code_key, center ORDER BY row_seq, outlet_name, branch, postpaid, port_in, bundle, bundle_base) AS rn FROM ov) WHERE rn = 1),
+ms AS (SELECT {k('outlet_code')} AS code_key, {t('model')} AS model, CAST(trunc(coalesce(sum({n('total')}), 0)) AS BIGINT) AS total
+       FROM {cur('model_sales_sheet')} m WHERE coalesce({k('outlet_code')} <> '', false) AND coalesce({t('model')} <> '', false) GROUP BY ALL),
+tops AS (SELECT code_key, list_slice(list({{'model': model, 'total': total}} ORDER BY total DESC, model), 1, 8) AS top_models FROM ms GROUP BY code_key)
+SELECT c.code_key, c.center, c.outlet_name, c.branch, coalesce(l.emp_id, '-') AS emp_id, coalesce(l.emp_name, '-') AS emp_name,
+  c.postpaid, c.port_in, c.bundle, c.bundle_base, coalesce(tops.top_models, []) AS top_models
+FROM cards c LEFT JOIN lookup l ON c.code_key = l.code_key LEFT JOIN tops ON c.code_key = tops.code_key"""
+
+SNAPSHOT_JSON_ROUNDTRIP = """SELECT version, row_number() OVER (PARTITION BY version ORDER BY row_seq, outlet_code, attainment, bundle_rate, contract_end, subsidy) AS position,
+  row_seq, outlet_code, attainment, bundle_rate, contract_end, subsidy FROM partner_sheet"""
+
+ORACLES.update(
+    {
+        "daily_wired_report": DAILY_WIRED_REPORT,
+        "activity_cohort_detail": ACTIVITY_COHORT_DETAIL,
+        "board_page": BOARD_PAGE,
+        "directory_upsert": DIRECTORY_UPSERT,
+        "directory_replace_rows": DIRECTORY_REPLACE_ROWS,
+        "directory_patch_cells": DIRECTORY_PATCH_CELLS,
+        "directory_replace_branch": DIRECTORY_REPLACE_BRANCH,
+        "directory_replace_center": DIRECTORY_REPLACE_CENTER,
+        "signup_approval": SIGNUP_APPROVAL,
+        "delete_board_messages": DELETE_BOARD_MESSAGES,
+        "quarantine_bad_measure_rows": QUARANTINE_BAD_MEASURE_ROWS,
+        "model_sales_dedup": MODEL_SALES_DEDUP,
+        "daily_long_form": DAILY_LONG_FORM,
+        "outlet_card_report": OUTLET_CARD_REPORT,
+        "snapshot_json_roundtrip": SNAPSHOT_JSON_ROUNDTRIP,
+    }
+)
