@@ -75,33 +75,52 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 DAILY_SNAPSHOT_SCHEMA = "sheet string, version bigint, row_seq bigint, outlet_code string, total string"
+SHEET_VERSION_SCHEMA = "sheet string, version bigint"
 
 
 def run_current_daily_snapshot(spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
     """Keep each daily sheet's newest version as uploads arrive.
 
-    The known newest version per sheet (one row per sheet) is read from the sink at each batch;
-    rows of older versions are dropped, rows of a newer or the same version are stored. Readers
-    take the highest stored version per sheet, so a newer version replaces the whole older
-    snapshot and rows of one version arriving over several batches accumulate.
+    Besides the rows, every batch records the newest version it stored per sheet in a small log
+    (one row per sheet and batch). Each batch reads only that log to learn the known versions,
+    drops rows of older versions and stores rows of a newer or the same version, partitioned by
+    version. Readers take the highest logged version per sheet, so a newer version replaces the
+    whole older snapshot while rows of one version arriving over several batches accumulate.
     """
+    rows_path, log_path = f"{sink}/rows", f"{sink}/versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("sheet", "version", "row_seq", "outlet_code", "total")
-        stored = _read_sink(spark, sink, DAILY_SNAPSHOT_SCHEMA)
-        known = stored.filter(F.col("batch") != batch_id).groupBy("sheet").agg(F.max("version").alias("_known"))
+        log = _read_sink(spark, log_path, SHEET_VERSION_SCHEMA)
+        known = log.filter(F.col("batch") != batch_id).groupBy("sheet").agg(F.max("version").alias("_known"))
         fresh = rows.join(F.broadcast(known), "sheet", "left").filter(
             F.col("_known").isNull() | (F.col("version") >= F.col("_known"))
         ).drop("_known")
-        _write_batch(fresh, sink, batch_id)
+        (
+            fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version", "batch")
+            .parquet(rows_path)
+        )
+        stored = spark.read.parquet(rows_path).filter(F.col("batch") == batch_id)
+        _write_batch(stored.groupBy("sheet").agg(F.max("version").alias("version")), log_path, batch_id)
 
     _run(source(spark, folder, schema), checkpoint, handle, trigger=trigger)
 
 
 def current_daily_snapshot_result(spark: SparkSession, sink: str) -> DataFrame:
-    stored = _read_sink(spark, sink, DAILY_SNAPSHOT_SCHEMA)
-    newest = stored.groupBy("sheet").agg(F.max("version").alias("version"))
-    return stored.join(newest, ["sheet", "version"], "left_semi").select("sheet", "version", "row_seq", "outlet_code", "total")
+    log = _read_sink(spark, f"{sink}/versions", SHEET_VERSION_SCHEMA)
+    newest = log.groupBy("sheet").agg(F.max("version").alias("version"))
+    from outletlens.plans.exports import _exists
+
+    if not _exists(spark, f"{sink}/rows"):
+        return spark.createDataFrame([], DAILY_SNAPSHOT_SCHEMA)
+    stored = spark.read.parquet(f"{sink}/rows").withColumn("version", F.col("version").cast("bigint"))
+    # The newest versions form a tiny table; joining on the partition column prunes old versions.
+    return stored.join(F.broadcast(newest), ["sheet", "version"], "left_semi").select(
+        "sheet", "version", "row_seq", "outlet_code", "total"
+    )
 
 
 # ---------------------------------------------------------------------------------------------
