@@ -48,9 +48,7 @@ def approx_model_heavy_hitters(spark: SparkSession, root: str, threshold: float
     ms = read_table(spark, root, "model_sales_sheet")
     m = clean("model")
     counts = ms.groupBy(F.when(m != F.lit(""), m).alias("model")).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_all"))
-    # ``total`` is a single row, so attaching it is a one-row broadcast, not a pairing of rows.
-    shares = counts.join(F.broadcast(total), how="cross")
-    return shares.filter(F.col("model").isNotNull()).select(
-        "model", (F.col("rows") / F.col("_all")).alias("est_share")
-    ).filter(F.col("est_share") >= threshold)
+    # The row total is a scalar subquery over the same partial counts.
+    total = counts.agg(F.sum("rows")).scalar()
+    shares = counts.filter(F.col("model").isNotNull()).select("model", (F.col("rows") / total).alias("est_share"))
+    return shares.filter(F.col("est_share") >= threshold)
