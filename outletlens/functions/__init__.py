@@ -4,6 +4,7 @@ from outletlens.functions.cells import (
     WHITESPACE,
     clean,
     code_key,
+    normalize_key,
     is_blank,
     num,
     num_or_zero,
@@ -20,6 +21,7 @@ __all__ = [
     "WHITESPACE",
     "clean",
     "code_key",
+    "normalize_key",
     "is_blank",
     "num",
     "num_or_zero",

@@ -36,6 +36,16 @@ def code_key(c: Column | str) -> Column:
     return F.upper(clean(c))
 
 
+def normalize_key(c: Column | str, case: str | None = "upper") -> Column:
+    """A key as text, trimmed, then upper- or lower-cased (``case=None`` keeps the case)."""
+    t = clean(_col(c).cast("string"))
+    if case == "upper":
+        return F.upper(t)
+    if case == "lower":
+        return F.lower(t)
+    return t
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL or a cell that is empty after trimming."""
     return F.coalesce(clean(c) == F.lit(""), F.lit(True))
