@@ -434,15 +434,20 @@ def _current_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_long_form(spark: SparkSession, root: str) -> DataFrame:
-    """One row per stored daily row and day whose cell is a number (zeros included)."""
+    """One row per stored daily row and day whose cell is a number (zeros included).
+
+    Each day cell is parsed in one projection, then ``unpivot`` (an Expand feeding the filter in
+    the same code-generated stage) turns the 31 typed columns into rows.
+    """
     d = _current_daily(spark, root)
-    days = F.array(*[F.struct(F.lit(i + 1).alias("day"), num(c).alias("units")) for i, c in enumerate(DAY_COLUMNS)])
-    long = d.select(
-        "sheet", "version", "row_seq", code_key("outlet_code").alias("code_key"), "branch", "center", F.inline(days)
-    )
-    return long.filter(F.col("units").isNotNull()).select(
-        "sheet", "version", "row_seq", "code_key", "branch", "center", F.col("day").cast("int"), "units"
-    )
+    keys = ["sheet", "version", "row_seq", "code_key", "branch", "center"]
+    days = [str(i + 1) for i in range(len(DAY_COLUMNS))]
+    typed = d.select(
+        "sheet", "version", "row_seq", code_key("outlet_code").alias("code_key"), "branch", "center",
+        *[num(c).alias(day) for c, day in zip(DAY_COLUMNS, days)],
+    )
+    long = typed.unpivot(keys, days, "day", "units").filter(F.col("units").isNotNull())
+    return long.select(*keys, F.col("day").cast("int").alias("day"), "units")
 
 
 def daily_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
