@@ -234,7 +234,7 @@ def quarantine_bad_measure_rows(spark: SparkSession, root: str) -> DataFrame:
     typed = quarantine_split(current_rows(read_table(spark, root, "model_sales_sheet")))
     out = run_dir(spark, "quarantine_bad_measure_rows")
     kind = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    typed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/split")
+    typed.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(f"{out}/split")
     split = spark.read.schema(typed.schema).parquet(f"{out}/split")
     return split.select("row_seq", "outlet_code", "model", "total", "new_line", "port_in", "upgrade", "reason")
 
@@ -259,7 +259,7 @@ def model_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct(*cols)).alias("_r"), F.count(F.lit(1)).cast("int").alias("copies")
     ).select("version", "row_seq", *[F.col(f"_r.{c}").alias(c) for c in cols], "copies")
     path = f"{run_dir(spark, 'model_sales_dedup')}/model_sales_clean"
-    dedup.write.mode("overwrite").partitionBy("version").parquet(path)
+    dedup.write.mode("errorifexists").partitionBy("version").parquet(path)
     return spark.read.parquet(path).select(F.col("version").cast("bigint"), "row_seq", *cols, "copies")
 
 

@@ -62,11 +62,14 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def replay_edit_log(spark: SparkSession, root: str, target: str | None = None, batch_edits: int = BATCH_EDITS) -> DataFrame:
-    """Replay the whole edit log on the current directory; returns the final directory with positions.
+def replay_edit_log(
+    spark: SparkSession, root: str, target: str | None = None, batch_edits: int = BATCH_EDITS, max_batches: int | None = None
+) -> DataFrame:
+    """Replay the whole edit log on the current directory; returns the directory after the last batch applied.
 
     ``target`` is the directory table written to; rerunning with the same ``target`` resumes after
-    the last completed batch.
+    the last completed batch. ``max_batches`` bounds the work of one call (the rest waits for the
+    next call).
     """
     target = target or f"{run_dir(spark, 'apply_directory_edit_log')}/{DIRECTORY}"
     ensure_checkpoint_dir(spark)
@@ -82,9 +85,11 @@ def replay_edit_log(spark: SparkSession, root: str, target: str | None = None, b
     done = [v for v in _versions(spark, target) if v > first]
     start = (max(done) - first) if done else 0
     current = read_version(spark, target, first + start) if start else base
-    for b in range(start, batches):
+    stop = batches if max_batches is None else min(batches, start + max_batches)
+    for b in range(start, stop):
         chunk = numbered.filter(F.col("_batch") == b).drop("_n", "_batch")
-        current = write_version(apply_edit_batch(current, chunk), target, first + b + 1)
+        # A version folder without its marker is this replay's own unfinished batch: redo it.
+        current = write_version(apply_edit_batch(current, chunk), target, first + b + 1, replace=True)
     return current.select(F.col("row_seq").alias("position"), *DIRECTORY_COLUMNS)
 
 

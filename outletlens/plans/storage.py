@@ -33,7 +33,7 @@ def snapshot_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     table = read_table(spark, root, "partner_sheet")
     packed = pack_records(table)
     path = f"{run_dir(spark, 'snapshot_json_roundtrip')}/partner_sheet_json"
-    packed.write.mode("overwrite").parquet(path)
+    packed.write.mode("errorifexists").parquet(path)
     record_schema = table.drop("version", "uploaded_at").schema
     rows = expand_records(spark.read.parquet(path), record_schema)
     return rows.select("version", "position", "row_seq", "outlet_code", "attainment", "bundle_rate", "contract_end", "subsidy")
@@ -51,7 +51,7 @@ def reset_sales_snapshots(spark: SparkSession, root: str, target: str | None = N
         df = read_table(spark, root, name)
         before = df.count()
         path = f"{target}/{name}.parquet"
-        df.limit(0).write.mode("overwrite").parquet(path)
+        df.limit(0).write.mode("errorifexists").parquet(path)
         after = spark.read.schema(df.schema).parquet(path).count()
         out.append((name, before, after))
     return spark.createDataFrame(out, "dataset string, rows_before bigint, rows_after bigint")

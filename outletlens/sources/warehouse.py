@@ -41,22 +41,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def write_version(df: DataFrame, path: str, version: int, uploaded_at: bool = True) -> DataFrame:
-    """Append ``df`` to the table at ``path`` as partition ``version``; returns that version read back.
+def write_version(df: DataFrame, path: str, version: int, uploaded_at: bool = True, replace: bool = False) -> DataFrame:
+    """Write ``df`` as folder ``version=<version>`` of the table at ``path``; returns it read back.
 
-    Rewriting the same version (a retried task or job) overwrites only that partition, so the
-    write is idempotent per version.
+    Each version folder gets its own ``_SUCCESS`` marker, so readers and resumed jobs can tell
+    finished versions from unfinished ones. An existing version is never overwritten unless
+    ``replace`` is set, which only a job re-running its own unfinished batch does.
     """
     spark = df.sparkSession
-    out = df.withColumn("version", F.lit(version).cast("bigint"))
+    out = df.drop("version")
     if uploaded_at and "uploaded_at" not in df.columns:
         out = out.withColumn("uploaded_at", F.current_timestamp())
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
+    out.write.mode("overwrite" if replace else "errorifexists").parquet(f"{path}/version={version}")
     return read_version(spark, path, version)
 
 
@@ -66,8 +62,8 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     return df.withColumn("version", F.lit(version).cast("bigint"))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write a plain table and read it back (cuts the lineage of what follows)."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
+    """Write a new table and read it back (cuts the lineage of what follows); never overwrites."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -249,7 +249,7 @@ def run_directory_edit_apply(
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = base if batch_id == 0 else read_version(spark, directory_path, first + batch_id - 1)
         edited = apply_edit_batch(previous.withColumn("version", F.lit(first + batch_id - 1)), batch)
-        write_version(edited, directory_path, first + batch_id)
+        write_version(edited, directory_path, first + batch_id, replace=True)
 
     _run(source(spark, folder, schema), checkpoint, handle, trigger=trigger)
 
