@@ -34,7 +34,7 @@ def test_plan_has_no_python_or_pairing(spark, data_dir, job):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = reports.sales_overview_report(spark, os.path.join(data_dir, "sf0.001"))
+    df = analytics.history_trend_by_branch(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas and all("m3_wireless_d" not in s for s in schemas)
+    assert schemas and all("m3_wireless_d" not in s and "address" not in s for s in schemas)
