@@ -40,10 +40,9 @@ def apply_edit_batch(directory: DataFrame, edits: DataFrame) -> DataFrame:
         if action not in present:
             continue
         chosen = edits.filter(F.col("action") == F.lit(action))
-        # Each step is materialised in the shared checkpoint folder: the next step numbers rows
-        # again, and without a cut every numbering would recompute all earlier steps twice.
-        current = _as_base(ops.finish(steps[action](current, chosen))).checkpoint(eager=True)
-    return current
+        # Steps are chained on a composite order key; rows are numbered once, after the batch.
+        current = ops.chain(steps[action](current, chosen))
+    return _as_base(ops.finish(ops._base(current)))
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

@@ -19,3 +19,23 @@ def test_replay_resumes_without_loss_or_repeat(spark, data_dir):
     again = replay_edit_log(spark, root, target=target, batch_edits=8)
     assert _versions(spark, target) == sorted(_versions(spark, target))
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_chained_batch_equals_numbering_after_every_step(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from outletlens.operators import directory as ops
+    from outletlens.plans.edit_log import ORDER, apply_edit_batch
+    from outletlens.sources.tables import DIRECTORY_COLUMNS, current_rows, read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    base = current_rows(read_table(spark, root, "outlet_directory"))
+    edits = read_table(spark, root, "directory_edits")
+    steps = {"replace": ops.replace_rows, "upsert": ops.upsert, "patch": ops.patch_cells, "delete": ops.delete_keys, "prepend": ops.prepend_rows}
+    current = base.select("row_seq", *DIRECTORY_COLUMNS)
+    for action in ORDER:
+        current = ops.finish(steps[action](current, edits.filter(F.col("action") == action))).withColumnRenamed("position", "row_seq")
+        current = current.checkpoint()
+    stepwise = sorted(tuple(r) for r in current.collect())
+    chained = sorted(tuple(r) for r in apply_edit_batch(base, edits).select("row_seq", *DIRECTORY_COLUMNS).collect())
+    assert chained == stepwise
