@@ -39,8 +39,9 @@ def assign_positions(
     the whole order are interchangeable.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the range exchange takes the session's partition count and AQE
+    # may coalesce small ranges; either way the one materialised copy fixes the partitioning.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pos_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pos_part", F.shiftrightunsigned(F.col("_pos_mid"), _ID_BITS)).withColumn(
         "_pos_idx", F.col("_pos_mid") - F.shiftleft(F.col("_pos_part"), _ID_BITS)
