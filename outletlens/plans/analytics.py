@@ -558,3 +558,62 @@ def signup_backlog_by_team(spark: SparkSession, root: str) -> DataFrame:
     return backlog.groupBy("team1", "team2").agg(
         F.count(F.lit(1)).alias("waiting"), F.min("created_at").alias("oldest"), F.max("created_at").alias("newest")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Trends and rankings
+
+
+def model_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Units per model in every stored model-sheet upload, with the change from the upload before.
+
+    Units are whole-number totals per row (unparsable or blank as 0), copies included; models are
+    trimmed and blank models dropped. ``prev_units`` is the model's units in the previous stored
+    upload (0 when it sold nothing there, NULL for the first upload); ``change`` is the difference.
+    """
+    ms = read_table(spark, root, "model_sales_sheet")
+    ranks = version_rank_asc(ms)
+    rows = ms.select(
+        "version",
+        clean("model").alias("model"),
+        code_key("outlet_code").alias("code_key"),
+        F.coalesce(num("total").cast("bigint"), F.lit(0).cast("bigint")).alias("u"),
+    ).filter(_nonblank_key(F.col("model")))
+    per = rows.groupBy("version", "model").agg(F.sum("u").alias("units"), F.countDistinct("code_key").alias("outlets"))
+    per = per.join(F.broadcast(ranks), "version")
+    prev = per.select("model", (F.col("_rank") + 1).alias("_rank"), F.col("units").alias("_prev"))
+    j = per.join(prev, ["model", "_rank"], "left")
+    prev_units = F.when(F.col("_rank") > 1, F.coalesce(F.col("_prev"), F.lit(0).cast("bigint")))
+    return j.select(
+        "version", "uploaded_at", "model", "units", "outlets", prev_units.alias("prev_units"),
+        (F.col("units") - F.coalesce(prev_units, F.lit(0).cast("bigint"))).alias("change"),
+    )
+
+
+def version_rank_asc(df: DataFrame) -> DataFrame:
+    """(version, uploaded_at, _rank) with rank 1 for the oldest stored version; one row per version."""
+    versions = df.groupBy("version").agg(F.max("uploaded_at").alias("uploaded_at"))
+    return versions.withColumn("_rank", F.row_number().over(Window.orderBy("version")))
+
+
+def center_attainment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Partner attainment per center of the current partner sheet, ranked within its branch.
+
+    attainment = 100 * (wireless + credited MIT) / target over the center's sums, one decimal
+    half-even, NULL unless the target is positive; rank 1 is the best center of the branch (NULL
+    attainment last, ties by center).
+    """
+    p = current_rows(read_table(spark, root, "partner_sheet"))
+    rows = p.select(
+        "branch", "center", code_key("outlet_code").alias("code_key"),
+        num("target").alias("target"), num("wireless").alias("wireless"), num("mit_credited").alias("mit_credited"),
+    )
+    agg = rows.groupBy("branch", "center").agg(
+        F.countDistinct("code_key").alias("partners"),
+        _sum0(F.col("target")).alias("target"),
+        (_sum0(F.col("wireless")) + _sum0(F.col("mit_credited"))).alias("achieved"),
+    )
+    rated = agg.withColumn("attainment", ratio_percent(F.col("achieved"), F.col("target")))
+    # One row per center: the window partitions hold one branch's centers.
+    w = Window.partitionBy("branch").orderBy(F.col("attainment").desc_nulls_last(), F.col("center").asc_nulls_last())
+    return rated.select("branch", "center", "partners", "target", "achieved", "attainment", F.row_number().over(w).cast("int").alias("rank"))

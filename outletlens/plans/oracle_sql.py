@@ -526,3 +526,24 @@ ORACLES.update(
         "snapshot_json_roundtrip": SNAPSHOT_JSON_ROUNDTRIP,
     }
 )
+
+
+MODEL_SALES_TREND = f"""WITH v AS (SELECT version, max(uploaded_at) AS uploaded_at, row_number() OVER (ORDER BY version) AS rk FROM model_sales_sheet GROUP BY version),
+r AS (SELECT version, {t('model')} AS model, {k('outlet_code')} AS code_key, coalesce(CAST(trunc({n('total')}) AS BIGINT), 0) AS u
+      FROM model_sales_sheet WHERE coalesce({t('model')} <> '', false)),
+g AS (SELECT version, model, CAST(sum(u) AS BIGINT) AS units, count(DISTINCT code_key) AS outlets FROM r GROUP BY ALL),
+gv AS (SELECT g.*, v.uploaded_at, v.rk FROM g JOIN v USING (version))
+SELECT a.version, a.uploaded_at, a.model, a.units, a.outlets,
+  CASE WHEN a.rk > 1 THEN coalesce(b.units, 0) END AS prev_units,
+  a.units - coalesce(CASE WHEN a.rk > 1 THEN coalesce(b.units, 0) END, 0) AS change
+FROM gv a LEFT JOIN gv b ON a.model = b.model AND b.rk = a.rk - 1"""
+
+CENTER_ATTAINMENT_RANKING = f"""WITH a AS (
+  SELECT branch, center, count(DISTINCT {k('outlet_code')}) AS partners, coalesce(sum({n('target')}), 0) AS target,
+    coalesce(sum({n('wireless')}), 0) + coalesce(sum({n('mit_credited')}), 0) AS achieved
+  FROM {cur('partner_sheet')} p GROUP BY branch, center),
+b AS (SELECT *, {ratio('achieved', 'target')} AS attainment FROM a)
+SELECT branch, center, partners, target, achieved, attainment,
+  CAST(row_number() OVER (PARTITION BY branch ORDER BY attainment DESC NULLS LAST, center ASC NULLS LAST) AS INTEGER) AS rank FROM b"""
+
+ORACLES.update({"model_sales_trend": MODEL_SALES_TREND, "center_attainment_ranking": CENTER_ATTAINMENT_RANKING})
