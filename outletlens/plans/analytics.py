@@ -480,7 +480,10 @@ def partner_contract_expiry(spark: SparkSession, root: str, within_days: int = 9
     p = current_rows(read_table(spark, root, "partner_sheet")).dropDuplicates(["version", "row_seq"])
     t = clean("contract_end")
     end = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
-    rows = p.select("row_seq", "outlet_code", "branch", end.alias("end_date"), F.to_date("uploaded_at").alias("_ref"))
+    # The reference day is the upload's calendar day in UTC, whatever the session time zone.
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    ref = F.to_date(F.to_utc_timestamp("uploaded_at", tz))
+    rows = p.select("row_seq", "outlet_code", "branch", end.alias("end_date"), ref.alias("_ref"))
     rows = rows.withColumn("days_to_end", F.datediff("end_date", "_ref").cast("int"))
     return rows.filter(F.col("end_date").isNotNull() & (F.col("days_to_end") <= within_days)).select(
         "row_seq", "outlet_code", "branch", "end_date", "days_to_end",
