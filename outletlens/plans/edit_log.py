@@ -46,17 +46,12 @@ def apply_edit_batch(directory: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    from outletlens.plans.exports import _exists
+    """Finished versions of the table at ``path``: version folders holding a ``_SUCCESS`` marker."""
+    from outletlens.sources.warehouse import list_dir, path_exists
 
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+    for name in list_dir(path):
+        if name.startswith("version=") and path_exists(f"{path}/{name}/_SUCCESS"):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 

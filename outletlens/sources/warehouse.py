@@ -33,11 +33,39 @@ def base_dir(spark: SparkSession) -> str:
     return folder
 
 
+def filesystem(path: str):
+    """(pyarrow file system, path inside it) for a local path, a ``file:`` path or a URI."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
+def path_exists(path: str) -> bool:
+    from pyarrow import fs
+
+    filesystem_, inner = filesystem(path)
+    return filesystem_.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def list_dir(path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    from pyarrow import fs
+
+    filesystem_, inner = filesystem(path)
+    if filesystem_.get_file_info(inner).type == fs.FileType.NotFound:
+        return []
+    return [info.base_name for info in filesystem_.get_file_info(fs.FileSelector(inner))]
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     path = f"{base_dir(spark)}/outletlens/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    filesystem_, inner = filesystem(path)
+    filesystem_.create_dir(inner, recursive=True)
     return path
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -56,9 +56,9 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    from outletlens.plans.exports import _exists
+    from outletlens.sources.warehouse import path_exists
 
-    if not _exists(spark, sink):
+    if not path_exists(sink):
         return spark.createDataFrame([], schema + ", batch bigint")
     return spark.read.parquet(sink)
 
@@ -112,9 +112,9 @@ def run_current_daily_snapshot(spark: SparkSession, folder: str, schema: StructT
 def current_daily_snapshot_result(spark: SparkSession, sink: str) -> DataFrame:
     log = _read_sink(spark, f"{sink}/versions", SHEET_VERSION_SCHEMA)
     newest = log.groupBy("sheet").agg(F.max("version").alias("version"))
-    from outletlens.plans.exports import _exists
+    from outletlens.sources.warehouse import path_exists
 
-    if not _exists(spark, f"{sink}/rows"):
+    if not path_exists(f"{sink}/rows"):
         return spark.createDataFrame([], DAILY_SNAPSHOT_SCHEMA)
     stored = spark.read.parquet(f"{sink}/rows").withColumn("version", F.col("version").cast("bigint"))
     # The newest versions form a tiny table; joining on the partition column prunes old versions.
