@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import clean, code_key, is_blank, num, ratio_percent
 from outletlens.operators.accounts import pending_requests
 from outletlens.operators.ordering import assign_positions, first_per_key
-from outletlens.operators.owners import fill_owner, owner_lookup
+from outletlens.operators.owners import fill_owner, owner_lookup, salted_key
 from outletlens.sources.tables import (
     DAY_COLUMNS,
     IDENTITY,
@@ -51,7 +51,7 @@ def owner_fill_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     sheets = current_sales_sheets(spark, root)
     keys = owner_lookup(current_directory(spark, root)).select(F.col("code_key").alias("_k"), F.lit(True).alias("_known"))
-    j = sheets.withColumn("_k", code_key("outlet_code")).join(keys, "_k", "left")
+    j = sheets.withColumn("_k", salted_key(sheets)).join(keys, "_k", "left")
     owned = ~is_blank("emp_id")
     filled = is_blank("emp_id") & F.coalesce(F.col("_known"), F.lit(False))
     out = j.groupBy("dataset", "sheet", "branch").agg(
