@@ -2,8 +2,8 @@
 
 Spark has no row order, so positions are computed. ``assign_positions`` numbers rows 1..n in a
 global sort order without pulling them into one task: rows are range-partitioned on the sort keys
-and sorted inside each partition, tagged with their partition and index, and materialised once
-in the shared checkpoint folder. A per-partition row count over the materialised rows (one row
+and sorted inside each partition, tagged with their partition and index, and written once as a
+Parquet table in the shared work folder. A per-partition row count over the materialised rows (one row
 per partition) gives each partition its offset, and the offsets are broadcast back. This is
 ``zipWithIndex`` expressed with DataFrame operators; the broadcast side is bounded by the number
 of partitions. Materialising matters: two separately planned range shuffles sample different
@@ -46,8 +46,13 @@ def assign_positions(
     tagged = tagged.withColumn("_pos_part", F.shiftrightunsigned(F.col("_pos_mid"), _ID_BITS)).withColumn(
         "_pos_idx", F.col("_pos_mid") - F.shiftleft(F.col("_pos_part"), _ID_BITS)
     )
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    # Materialised as a Parquet table in the shared work folder: the per-partition counts then
+    # read a single column, and lineage is cut so a lost executor cannot re-sample the ranges.
+    from outletlens.sources.warehouse import run_dir
+
+    path = f"{run_dir(spark, 'positions')}/rows"
+    tagged.write.mode("errorifexists").parquet(path)
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a global window over it is tiny.
     offsets = counts.withColumn(
