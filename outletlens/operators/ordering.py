@@ -87,3 +87,20 @@ def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int, n
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def paginate(df: DataFrame, order: list[Column], page: int, size: int = 15) -> tuple[DataFrame, int, int, int]:
+    """One page of ``df`` in ``order`` with a countdown number; returns (rows, shown page, pages, count).
+
+    The page is clamped to ``max(1, min(page, pages))`` with ``pages = ceil(count / size)``. Only the
+    row count reaches the driver; the page itself is a top-k of ``offset + size`` rows per task.
+    ``number`` counts down from the total: ``count - (offset + index)``.
+    """
+    count = df.count()
+    pages = -(-count // size)
+    shown = max(1, min(page, pages))
+    offset = (shown - 1) * size
+    rows = df.orderBy(*order).offset(offset).limit(size)
+    # At most ``size`` rows remain, so numbering them with a global window is bounded.
+    numbered = rows.withColumn("number", (F.lit(count) - F.lit(offset) - F.row_number().over(Window.orderBy(*order)) + 1).cast("bigint"))
+    return numbered, shown, pages, count
