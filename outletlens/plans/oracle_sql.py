@@ -547,3 +547,41 @@ SELECT branch, center, partners, target, achieved, attainment,
   CAST(row_number() OVER (PARTITION BY branch ORDER BY attainment DESC NULLS LAST, center ASC NULLS LAST) AS INTEGER) AS rank FROM b"""
 
 ORACLES.update({"model_sales_trend": MODEL_SALES_TREND, "center_attainment_ranking": CENTER_ATTAINMENT_RANKING})
+
+
+def _profile_part(table: str, source: str, sheet: str, cols: list[str]) -> str:
+    parts = []
+    for c in cols:
+        tc = t(c)
+        date = (
+            f"(regexp_full_match({tc}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({tc}, '%Y-%m-%d') IS NOT NULL) "
+            f"OR (regexp_full_match({tc}, '[0-9]{{2}}/[0-9]{{2}}') AND try_strptime('2000/' || {tc}, '%Y/%m/%d') IS NOT NULL)"
+        )
+        parts.append(
+            f"""SELECT '{table}' AS dataset, {sheet} AS sheet, '{c}' AS column_name, count(*) AS cells,
+      count(*) FILTER (WHERE {blank(c)}) AS blank, count(*) FILTER (WHERE NOT {blank(c)} AND {n(c)} IS NOT NULL) AS numeric,
+      count(*) FILTER (WHERE NOT {blank(c)} AND coalesce({date}, false)) AS dates,
+      coalesce(bool_and({n(c)} = floor({n(c)})) FILTER (WHERE {n(c)} IS NOT NULL), true) AS whole,
+      coalesce(bool_and({n(c)} BETWEEN 0 AND 1) FILTER (WHERE {n(c)} IS NOT NULL), true) AS unit
+    FROM {source} x GROUP BY {sheet}"""
+        )
+    return " UNION ALL ".join(parts)
+
+
+_PROFILE_COLUMNS = {
+    "overview_sheet": (cur("overview_sheet"), "'overview_sheet'", ["address", *MEASURE_COLUMNS[:26], "bundle_rate", *MEASURE_COLUMNS[26:]]),
+    "model_sales_sheet": (cur("model_sales_sheet"), "'model_sales_sheet'", ["model", "total", "new_line", "port_in", "upgrade"]),
+    "partner_sheet": (cur("partner_sheet"), "'partner_sheet'", ["target", "wireless", "mit", "mit_credited", "port_in", "bundle", "subsidy",
+                                                                "attainment", "bundle_rate", "misses_last_year", "contract_start", "contract_end", "days_left"]),
+    "daily_sheet": (cur_by("daily_sheet", "sheet"), "sheet", [f"day_{d:02d}" for d in range(1, 32)] + ["total"]),
+    "cohort_sheet": (cur_by("cohort_sheet", "cohort"), "cohort", ["active_flag", "prev_wireless", "prev_wired", "tag"]),
+}
+
+COLUMN_TYPE_PROFILE = f"""WITH p AS ({' UNION ALL '.join(_profile_part(tb, src, sh, cols) for tb, (src, sh, cols) in _PROFILE_COLUMNS.items())})
+SELECT dataset, sheet, column_name, cells, blank, numeric, dates,
+  CASE WHEN numeric = cells - blank AND cells - blank > 0 AND whole THEN 'integer'
+       WHEN numeric = cells AND cells > 0 AND unit THEN 'percent'
+       WHEN dates = cells - blank AND cells - blank > 0 THEN 'date' ELSE 'text' END AS chosen
+FROM p"""
+
+ORACLES["column_type_profile"] = COLUMN_TYPE_PROFILE
