@@ -44,13 +44,25 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None, sink: str | None = None,
-         output_mode: str = "update", trigger: dict | None = None) -> None:
+         output_mode: str = "update", trigger: dict | None = None, state_partitions: int | None = None) -> None:
+    """Start the query (and wait for it under ``availableNow``).
+
+    ``state_partitions`` sets the number of state partitions of a new query; Spark keeps it in the
+    checkpoint, so restarts use the number the query started with.
+    """
+    spark = stream.sparkSession
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if handler is not None:
         w = w.foreachBatch(handler)
     else:
         w = w.format("parquet").option("path", sink)
-    q = w.trigger(**(trigger or {"availableNow": True})).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = w.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if (trigger or {}).get("availableNow", True):
         q.awaitTermination()
 
@@ -131,7 +143,8 @@ EDIT_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, action string
 
 
 def run_directory_edit_counts(
-    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, lateness: str = "12 hours", trigger: dict | None = None
+    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, lateness: str = "12 hours",
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> None:
     """Hourly edit counts per action, with exact distinct outlets, late edits included.
 
@@ -147,7 +160,7 @@ def run_directory_edit_counts(
         .agg(F.count(F.lit(1)).alias("edits"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "code_key", "edits")
     )
-    _run(counts, checkpoint, lambda df, bid: _write_batch(df, sink, bid), trigger=trigger)
+    _run(counts, checkpoint, lambda df, bid: _write_batch(df, sink, bid), trigger=trigger, state_partitions=state_partitions)
 
 
 def directory_edit_counts_result(spark: SparkSession, sink: str) -> DataFrame:
@@ -185,7 +198,10 @@ def _validate_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     yield out
 
 
-def run_signup_validation(spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_signup_validation(
+    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Validate requests as they arrive; accepted usernames are kept as per-username state.
 
     Requests are grouped by username inside each batch, so state is one flag per username and a
@@ -195,7 +211,8 @@ def run_signup_validation(spark: SparkSession, folder: str, schema: StructType,
     judged = requests.groupBy("username").applyInPandasWithState(
         _validate_group, VALIDATION_SCHEMA, "pending boolean", "append", GroupStateTimeout.NoTimeout
     )
-    _run(judged, checkpoint, lambda df, bid: _write_batch(df, sink, bid), output_mode="append", trigger=trigger)
+    _run(judged, checkpoint, lambda df, bid: _write_batch(df, sink, bid), output_mode="append", trigger=trigger,
+         state_partitions=state_partitions)
 
 
 def signup_validation_result(spark: SparkSession, sink: str) -> DataFrame:
@@ -209,11 +226,14 @@ def signup_validation_result(spark: SparkSession, sink: str) -> DataFrame:
 REPLY_COUNT_SCHEMA = "message_id bigint, replies bigint, last_reply_time string"
 
 
-def run_board_reply_counts(spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_board_reply_counts(
+    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Running reply count and latest reply time per post from the reply stream."""
     replies = source(spark, folder, schema)
     counts = replies.groupBy("message_id").agg(F.count(F.lit(1)).alias("replies"), F.max("time").alias("last_reply_time"))
-    _run(counts, checkpoint, lambda df, bid: _write_batch(df, sink, bid), trigger=trigger)
+    _run(counts, checkpoint, lambda df, bid: _write_batch(df, sink, bid), trigger=trigger, state_partitions=state_partitions)
 
 
 def board_reply_counts_result(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
