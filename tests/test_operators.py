@@ -152,3 +152,19 @@ def test_request_validation_order(spark):
     req = spark.createDataFrame([(1, "1000001"), (2, "1000001"), (3, "100001"), (4, " 100000")], "request_id bigint, username string")
     got = sorted((r.request_id, r.reject_reason) for r in accounts.validate_requests(req).collect())
     assert got == [(1, None), (2, "pending"), (3, "bad_id"), (4, "bad_id")]
+
+
+def test_promote_skips_unknown_and_existing_accounts(spark):
+    staff = spark.createDataFrame([("1000001", "a", "t", "u", "l", "관리자")], "emp_id string, name string, team1 string, team2 string, level string, role string")
+    # Made-up pending requests: one new account and one that already exists.
+    pending = spark.createDataFrame(
+        [(1, "1000001", "a", "t", "u", "l"), (2, "1000002", "b", "t", "u", None)],
+        "request_id bigint, username string, name string, team1 string, team2 string, level string",
+    )
+    chosen = spark.createDataFrame([("1000002",), ("1999999",), ("1000001",)], "username string")
+    new_staff, remaining = accounts.promote(staff, pending, chosen)
+    got = sorted((r.emp_id, r.role, r.is_new) for r in new_staff.collect())
+    assert got == [("1000001", "관리자", False), ("1000002", "사용자", True)]
+    assert remaining.count() == 0
+    again, _ = accounts.promote(new_staff.drop("is_new"), pending, chosen)
+    assert again.filter("is_new").count() == 0
