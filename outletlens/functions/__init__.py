@@ -8,6 +8,8 @@ from outletlens.functions.cells import (
     is_blank,
     num,
     num_or_zero,
+    exact_sum,
+    EXACT,
     truncate,
     round_half_even_1,
     percent_text,
@@ -25,6 +27,8 @@ __all__ = [
     "is_blank",
     "num",
     "num_or_zero",
+    "exact_sum",
+    "EXACT",
     "truncate",
     "round_half_even_1",
     "percent_text",

@@ -63,6 +63,19 @@ def num(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+# Sums run in exact decimal arithmetic: adding binary doubles depends on the order of addition,
+# which depends on partitioning, and a truncated total could then flip by one.
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Order-independent sum of a numeric column (NULL ignored, 0 when none), as DOUBLE.
+
+    Parsed cells are short decimals, so casting the DOUBLE back to DECIMAL recovers them exactly.
+    """
+    return F.coalesce(F.sum(_col(x).cast(EXACT)), F.lit(0).cast(EXACT)).cast("double")
+
+
 def num_or_zero(c: Column | str) -> Column:
     return F.coalesce(num(c), F.lit(0.0))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outletlens.functions import clean, code_key, is_blank, num, ratio_percent
+from outletlens.functions import EXACT, clean, code_key, exact_sum, is_blank, num, ratio_percent
 from outletlens.operators.accounts import pending_requests
 from outletlens.operators.ordering import assign_positions, first_per_key
 from outletlens.operators.owners import fill_owner, owner_lookup, salted_key
@@ -28,7 +28,8 @@ from outletlens.sources.tables import (
 
 
 def _sum0(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    """Exact sum as DOUBLE, 0 when there is nothing to add."""
+    return exact_sum(c)
 
 
 def _nonblank_key(c: Column) -> Column:
@@ -453,10 +454,13 @@ def daily_long_form(spark: SparkSession, root: str) -> DataFrame:
 def daily_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows whose stated total is missing or differs from the sum of their day cells."""
     d = _current_daily(spark, root).dropDuplicates(["sheet", "version", "row_seq"])
-    day_sum = sum((F.coalesce(num(c), F.lit(0.0)) for c in DAY_COLUMNS), F.lit(0.0))
-    rows = d.select("sheet", "row_seq", "outlet_code", num("total").alias("stated"), day_sum.alias("day_sum"))
-    return rows.filter(F.col("stated").isNull() | (F.col("stated") != F.col("day_sum"))).withColumn(
-        "reason", F.when(F.col("stated").isNull(), F.lit("total_missing")).otherwise(F.lit("total_differs"))
+    zero = F.lit(0).cast(EXACT)
+    day_sum = sum((F.coalesce(num(c).cast(EXACT), zero) for c in DAY_COLUMNS), zero)
+    rows = d.select("sheet", "row_seq", "outlet_code", num("total").alias("stated"), day_sum.alias("_exact"))
+    differs = F.col("stated").isNull() | (F.col("stated").cast(EXACT) != F.col("_exact"))
+    return rows.filter(differs).select(
+        "sheet", "row_seq", "outlet_code", "stated", F.col("_exact").cast("double").alias("day_sum"),
+        F.when(F.col("stated").isNull(), F.lit("total_missing")).otherwise(F.lit("total_differs")).alias("reason"),
     )
 
 
@@ -465,7 +469,7 @@ def daily_peak_day_by_branch(spark: SparkSession, root: str) -> DataFrame:
     d = _current_daily(spark, root)
     agg = d.groupBy("sheet", "branch").agg(*[_sum0(num(c)).alias(c) for c in DAY_COLUMNS])
     best = F.array_max(F.array(*[F.struct(F.col(c).alias("u"), F.lit(-(i + 1)).alias("neg_day")) for i, c in enumerate(DAY_COLUMNS)]))
-    month = sum((F.col(c) for c in DAY_COLUMNS), F.lit(0.0))
+    month = sum((F.col(c).cast(EXACT) for c in DAY_COLUMNS), F.lit(0).cast(EXACT)).cast("double")
     return agg.select(
         "sheet", "branch", (-best["neg_day"]).cast("int").alias("peak_day"), best["u"].alias("peak_units"), month.alias("month_units")
     )

@@ -24,6 +24,11 @@ def n(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({t(x)}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({t(x)} AS DOUBLE) END)"
 
 
+def xs(x: str) -> str:
+    """Exact (decimal) sum of a numeric expression, as DOUBLE; NULL when there are no values."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,10))) AS DOUBLE)"
+
+
 def n0(x: str) -> str:
     return f"coalesce({n(x)}, 0)"
 
@@ -87,9 +92,9 @@ detail AS (
 SELECT * FROM detail
 UNION ALL
 SELECT 0, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
-  CAST(trunc(coalesce(sum({n('postpaid')}), 0)) AS DOUBLE), CAST(trunc(coalesce(sum({n('port_in')}), 0)) AS DOUBLE),
-  CAST(trunc(coalesce(sum({n('wired_new_it')}), 0)) AS DOUBLE), CAST(trunc(coalesce(sum({n('mit_i_total')}), 0)) AS DOUBLE),
-  {ratio(f"coalesce(sum({n('bundle')}), 0)", f"coalesce(sum({n('bundle_base')}), 0)")}
+  CAST(trunc(coalesce({xs(n('postpaid'))}, 0)) AS DOUBLE), CAST(trunc(coalesce({xs(n('port_in'))}, 0)) AS DOUBLE),
+  CAST(trunc(coalesce({xs(n('wired_new_it'))}, 0)) AS DOUBLE), CAST(trunc(coalesce({xs(n('mit_i_total'))}, 0)) AS DOUBLE),
+  {ratio(f"coalesce({xs(n('bundle'))}, 0)", f"coalesce({xs(n('bundle_base'))}, 0)")}
 FROM kept HAVING count(*) > 0"""
 
 _PARTNER_M = ["target", "wireless", "mit", "mit_credited", "port_in", "bundle", "subsidy"]
@@ -102,7 +107,7 @@ def _pct_cell(x: str) -> str:
 
 PARTNER_SCORECARD_REPORT = f"""WITH {LOOKUP},
 kept AS (SELECT * FROM {filled(cur('partner_sheet'))} WHERE branch = '한솔지사'),
-sums AS (SELECT {', '.join(f"coalesce(sum({n(m)}), 0) AS {m}" for m in _PARTNER_M)} FROM kept)
+sums AS (SELECT {', '.join(f"coalesce({xs(n(m))}, 0) AS {m}" for m in _PARTNER_M)} FROM kept)
 SELECT CAST(row_number() OVER (ORDER BY row_seq) AS INTEGER) AS position, false AS is_total, row_seq, emp_id, emp_name, branch, center,
   outlet_code, outlet_name, {', '.join(f"{n(m)} AS {m}" for m in _PARTNER_M)},
   {_pct_cell('attainment')} AS attainment_text, {_pct_cell('bundle_rate')} AS bundle_rate_text
@@ -117,7 +122,7 @@ _DAYS = [f"day_{d:02d}" for d in range(1, 32)] + ["total"]
 
 
 def _daily_total(c: str) -> str:
-    s = f"CAST(trunc(coalesce(sum({n(c)}), 0)) AS DOUBLE)"
+    s = f"CAST(trunc(coalesce({xs(n(c))}, 0)) AS DOUBLE)"
     return f"(CASE WHEN {s} <> 0 THEN {s} END)"
 
 
@@ -160,7 +165,7 @@ _DIR_COLS = ["outlet_code", "outlet_name", "branch", "center", "emp_id", "emp_na
 DIRECTORY_SEARCH = f"""SELECT * FROM (SELECT row_seq, {', '.join(f"coalesce({t(c)}, '') AS {c}" for c in _DIR_COLS)}
   FROM {cur('outlet_directory')} d) WHERE branch = '한솔지사'"""
 
-MODEL_SUMS_PER_OUTLET = f"""SELECT code_key, model, count(*) AS rows, {', '.join(f"CAST(trunc(coalesce(sum({m}), 0)) AS BIGINT) AS {m}" for m in _MODEL_M)}
+MODEL_SUMS_PER_OUTLET = f"""SELECT code_key, model, count(*) AS rows, {', '.join(f"CAST(trunc(coalesce({xs(m)}, 0)) AS BIGINT) AS {m}" for m in _MODEL_M)}
 FROM (SELECT {k('outlet_code')} AS code_key, {t('model')} AS model, {', '.join(f"{n(m)} AS {m}" for m in _MODEL_M)} FROM {cur('model_sales_sheet')} s)
 WHERE code_key IS NOT NULL AND coalesce(model <> '', false) GROUP BY ALL"""
 
@@ -181,8 +186,8 @@ OWNER_PORTFOLIO = f"""WITH {LOOKUP},
 f AS (SELECT CASE WHEN {t('emp_id')} <> '' THEN {t('emp_id')} END AS emp_id, {k('outlet_code')} AS code_key,
         {n('postpaid')} AS postpaid, {n('port_in')} AS port_in, {n('bundle')} AS bundle, {n('bundle_base')} AS bundle_base
       FROM {filled(cur('overview_sheet'))} x)
-SELECT emp_id, count(DISTINCT code_key) AS outlets, count(*) AS rows, coalesce(sum(postpaid), 0) AS postpaid,
-  coalesce(sum(port_in), 0) AS port_in, {ratio('coalesce(sum(bundle), 0)', 'coalesce(sum(bundle_base), 0)')} AS bundle_rate
+SELECT emp_id, count(DISTINCT code_key) AS outlets, count(*) AS rows, coalesce({xs('postpaid')}, 0) AS postpaid,
+  coalesce({xs('port_in')}, 0) AS port_in, {ratio(f"coalesce({xs('bundle')}, 0)", f"coalesce({xs('bundle_base')}, 0)")} AS bundle_rate
 FROM f GROUP BY emp_id"""
 
 
@@ -225,9 +230,9 @@ DIRECTORY_VERSION_DIFF = f"""SELECT coalesce(o.code_key, nw.code_key) AS code_ke
 FROM {_owner_of('SELECT min(version) FROM outlet_directory')} o
 FULL OUTER JOIN {_owner_of('SELECT max(version) FROM outlet_directory')} nw ON o.code_key = nw.code_key"""
 
-BRANCH_BUNDLE_RATE_TREND = f"""SELECT version, branch, max(uploaded_at) AS uploaded_at, coalesce(sum({n('bundle')}), 0) AS bundle,
-  coalesce(sum({n('bundle_base')}), 0) AS bundle_base,
-  {ratio(f"coalesce(sum({n('bundle')}), 0)", f"coalesce(sum({n('bundle_base')}), 0)")} AS rate
+BRANCH_BUNDLE_RATE_TREND = f"""SELECT version, branch, max(uploaded_at) AS uploaded_at, coalesce({xs(n('bundle'))}, 0) AS bundle,
+  coalesce({xs(n('bundle_base'))}, 0) AS bundle_base,
+  {ratio(f"coalesce({xs(n('bundle'))}, 0)", f"coalesce({xs(n('bundle_base'))}, 0)")} AS rate
 FROM overview_sheet GROUP BY version, branch"""
 
 MODEL_SHARE_BY_BRANCH = f"""WITH r AS (SELECT branch, {t('model')} AS model, coalesce(CAST(trunc({n('total')}) AS BIGINT), 0) AS u
@@ -237,15 +242,17 @@ SELECT branch, model, units, CASE WHEN sum(units) OVER (PARTITION BY branch) <>
   CAST(row_number() OVER (PARTITION BY branch ORDER BY units DESC, model) AS INTEGER) AS rank FROM g"""
 
 DAILY_TOTAL_MISMATCH = f"""WITH d AS (SELECT DISTINCT ON (sheet, version, row_seq) * FROM {cur_by('daily_sheet', 'sheet')} x),
-r AS (SELECT sheet, row_seq, outlet_code, {n('total')} AS stated, {' + '.join(n0(f'day_{i:02d}') for i in range(1, 32))} AS day_sum FROM d)
-SELECT sheet, row_seq, outlet_code, stated, day_sum, CASE WHEN stated IS NULL THEN 'total_missing' ELSE 'total_differs' END AS reason
-FROM r WHERE stated IS NULL OR stated <> day_sum"""
+r AS (SELECT sheet, row_seq, outlet_code, {n('total')} AS stated,
+  {' + '.join(f"CAST({n0(f'day_{i:02d}')} AS DECIMAL(38,10))" for i in range(1, 32))} AS exact_sum FROM d)
+SELECT sheet, row_seq, outlet_code, stated, CAST(exact_sum AS DOUBLE) AS day_sum,
+  CASE WHEN stated IS NULL THEN 'total_missing' ELSE 'total_differs' END AS reason
+FROM r WHERE stated IS NULL OR CAST(stated AS DECIMAL(38,10)) <> exact_sum"""
 
 DAILY_PEAK_DAY_BY_BRANCH = f"""WITH l AS (
-  SELECT sheet, branch, d.day, coalesce(sum(d.u), 0) AS units FROM (
+  SELECT sheet, branch, d.day, coalesce({xs('d.u')}, 0) AS units FROM (
     SELECT sheet, branch, unnest([{', '.join(f"{{'day': {i}, 'u': {n(f'day_{i:02d}')}}}" for i in range(1, 32))}]) AS d
     FROM {cur_by('daily_sheet', 'sheet')} x) GROUP BY ALL)
-SELECT sheet, branch, CAST(arg_max(day, units * 100 - day) AS INTEGER) AS peak_day, max(units) AS peak_units, sum(units) AS month_units
+SELECT sheet, branch, CAST(arg_max(day, units * 100 - day) AS INTEGER) AS peak_day, max(units) AS peak_units, {xs('units')} AS month_units
 FROM l GROUP BY sheet, branch"""
 
 PARTNER_CONTRACT_EXPIRY = f"""WITH p AS (SELECT DISTINCT ON (version, row_seq) * FROM {cur('partner_sheet')} x),
@@ -256,14 +263,14 @@ SELECT row_seq, outlet_code, branch, end_date, CAST(end_date - ref AS INTEGER) A
   CASE WHEN end_date - ref < 0 THEN 'expired' ELSE 'expiring' END AS status
 FROM r WHERE end_date IS NOT NULL AND end_date - ref <= 90"""
 
-HISTORY_TREND_BY_BRANCH = f"""SELECT branch, {', '.join(f"coalesce(sum({n(c)}), 0) AS {c}" for c in ['m3_wireless_m', 'm2_wireless_m', 'm1_wireless_m', 'postpaid', 'm3_wired_new_m', 'm2_wired_new_m', 'm1_wired_new_m', 'wired_new_it'])},
-  CASE WHEN coalesce(sum({n('m1_wireless_m')}), 0) <> 0 THEN (coalesce(sum({n('postpaid')}), 0) - coalesce(sum({n('m1_wireless_m')}), 0)) / coalesce(sum({n('m1_wireless_m')}), 0) END AS growth
+HISTORY_TREND_BY_BRANCH = f"""SELECT branch, {', '.join(f"coalesce({xs(n(c))}, 0) AS {c}" for c in ['m3_wireless_m', 'm2_wireless_m', 'm1_wireless_m', 'postpaid', 'm3_wired_new_m', 'm2_wired_new_m', 'm1_wired_new_m', 'wired_new_it'])},
+  CASE WHEN coalesce({xs(n('m1_wireless_m'))}, 0) <> 0 THEN (coalesce({xs(n('postpaid'))}, 0) - coalesce({xs(n('m1_wireless_m'))}, 0)) / coalesce({xs(n('m1_wireless_m'))}, 0) END AS growth
 FROM {cur('overview_sheet')} s GROUP BY branch"""
 
 _ROLL = ["postpaid", "new_line", "port_in", "upgrade", "g5", "wired_new_it", "wired_renew_it", "mit_m_total", "mit_i_total", "bundle", "bundle_base"]
 
 OVERVIEW_ROLLUP_BY_CENTER = f"""SELECT CASE grouping(branch, center) WHEN 0 THEN 'center' WHEN 1 THEN 'branch' ELSE 'all' END AS level, branch, center,
-  count(DISTINCT {k('outlet_code')}) AS outlets, {', '.join(f"CAST(trunc(coalesce(sum({n(m)}), 0)) AS BIGINT) AS {m}" for m in _ROLL)}
+  count(DISTINCT {k('outlet_code')}) AS outlets, {', '.join(f"CAST(trunc(coalesce({xs(n(m))}, 0)) AS BIGINT) AS {m}" for m in _ROLL)}
 FROM {cur('overview_sheet')} s GROUP BY ROLLUP (branch, center)"""
 
 BOARD_ACTIVITY_BY_USER = """WITH p AS (SELECT "user", count(*) AS posts,
@@ -325,7 +332,7 @@ SELECT CASE WHEN q.code_key IS NOT NULL THEN q.branch ELSE p.branch END AS branc
 FROM p FULL OUTER JOIN q ON p.code_key = q.code_key GROUP BY ALL"""
 
 OVERVIEW_MONTH_OVER_MONTH = f"""WITH v AS (SELECT version, row_number() OVER (ORDER BY version DESC) AS rk FROM (SELECT DISTINCT version FROM overview_sheet)),
-s AS (SELECT v.rk, {k('outlet_code')} AS code_key, coalesce(sum({n('postpaid')}), 0) AS pp, coalesce(sum({n('port_in')}), 0) AS pi
+s AS (SELECT v.rk, {k('outlet_code')} AS code_key, coalesce({xs(n('postpaid'))}, 0) AS pp, coalesce({xs(n('port_in'))}, 0) AS pi
       FROM overview_sheet o JOIN v USING (version) WHERE v.rk <= 2 AND outlet_code IS NOT NULL GROUP BY v.rk, code_key),
 p AS (SELECT * FROM s WHERE rk = 2), c AS (SELECT * FROM s WHERE rk = 1)
 SELECT coalesce(p.code_key, c.code_key) AS code_key, p.pp AS prev_postpaid, c.pp AS cur_postpaid, coalesce(c.pp, 0) - coalesce(p.pp, 0) AS delta_postpaid,
@@ -342,7 +349,7 @@ MEASURE_COLUMNS = [
 MEASURE_CELL_QUALITY = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, branch, count(*) AS cells, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
       count(*) FILTER (WHERE {c} IS NOT NULL AND {t(c)} = '') AS blanks, count(*) FILTER (WHERE NOT {blank(c)} AND {n(c)} IS NULL) AS bad,
-      count(*) FILTER (WHERE {n(c)} <> floor({n(c)})) AS fractional, coalesce(sum({n(c)}), 0) AS sum_value
+      count(*) FILTER (WHERE {n(c)} <> floor({n(c)})) AS fractional, coalesce({xs(n(c))}, 0) AS sum_value
     FROM {cur('overview_sheet')} s GROUP BY branch"""
     for c in MEASURE_COLUMNS
 )
@@ -497,7 +504,7 @@ ov AS (SELECT {k('outlet_code')} AS code_key, {t('center')} AS center, row_seq,
          {n('postpaid')} AS postpaid, {n('port_in')} AS port_in, {n('bundle')} AS bundle, {n('bundle_base')} AS bundle_base
        FROM {cur('overview_sheet')} s WHERE coalesce({k('outlet_code')} <> '', false)),
 cards AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code_key, center ORDER BY row_seq, outlet_name, branch, postpaid, port_in, bundle, bundle_base) AS rn FROM ov) WHERE rn = 1),
-ms AS (SELECT {k('outlet_code')} AS code_key, {t('model')} AS model, CAST(trunc(coalesce(sum({n('total')}), 0)) AS BIGINT) AS total
+ms AS (SELECT {k('outlet_code')} AS code_key, {t('model')} AS model, CAST(trunc(coalesce({xs(n('total'))}, 0)) AS BIGINT) AS total
        FROM {cur('model_sales_sheet')} m WHERE coalesce({k('outlet_code')} <> '', false) AND coalesce({t('model')} <> '', false) GROUP BY ALL),
 tops AS (SELECT code_key, list_slice(list({{'model': model, 'total': total}} ORDER BY total DESC, model), 1, 8) AS top_models FROM ms GROUP BY code_key)
 SELECT c.code_key, c.center, c.outlet_name, c.branch, coalesce(l.emp_id, '-') AS emp_id, coalesce(l.emp_name, '-') AS emp_name,
@@ -539,8 +546,8 @@ SELECT a.version, a.uploaded_at, a.model, a.units, a.outlets,
 FROM gv a LEFT JOIN gv b ON a.model = b.model AND b.rk = a.rk - 1"""
 
 CENTER_ATTAINMENT_RANKING = f"""WITH a AS (
-  SELECT branch, center, count(DISTINCT {k('outlet_code')}) AS partners, coalesce(sum({n('target')}), 0) AS target,
-    coalesce(sum({n('wireless')}), 0) + coalesce(sum({n('mit_credited')}), 0) AS achieved
+  SELECT branch, center, count(DISTINCT {k('outlet_code')}) AS partners, coalesce({xs(n('target'))}, 0) AS target,
+    coalesce({xs(n('wireless'))}, 0) + coalesce({xs(n('mit_credited'))}, 0) AS achieved
   FROM {cur('partner_sheet')} p GROUP BY branch, center),
 b AS (SELECT *, {ratio('achieved', 'target')} AS attainment FROM a)
 SELECT branch, center, partners, target, achieved, attainment,
