@@ -624,3 +624,45 @@ def center_attainment_ranking(spark: SparkSession, root: str) -> DataFrame:
     # One row per center: the window partitions hold one branch's centers.
     w = Window.partitionBy("branch").orderBy(F.col("attainment").desc_nulls_last(), F.col("center").asc_nulls_last())
     return rated.select("branch", "center", "partners", "target", "achieved", "attainment", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# The two previous-month activity cohorts and the previous-month sales column their flag describes.
+FLAGGED_SALES_COLUMNS = {"전월가동(무선)": "prev_wireless", "전월가동(유선)": "prev_wired"}
+
+
+def flag_conflicts(cohorts: DataFrame) -> DataFrame:
+    """Outlets whose activity flag disagrees with their own previous-month sales.
+
+    Per current upload of each previous-month cohort and normalised outlet code (blank codes
+    skipped): ``active`` when any of its rows carries the flag, ``prev_units`` the exact sum of the
+    cohort's sales column (unparsable cells ignored, 0 when none), ``rows`` its rows, copies
+    included, and ``branch`` that of its first row. Only conflicts are returned: flagged active with
+    no sales (``active_without_sales``) or not flagged with sales (``inactive_with_sales``).
+    One aggregate on (cohort, version, code), which combines map-side for a hot code.
+    """
+    current = current_rows(cohorts.filter(F.col("cohort").isin(list(FLAGGED_SALES_COLUMNS))), "cohort")
+    units = F.lit(None).cast("double")
+    for cohort, column in FLAGGED_SALES_COLUMNS.items():
+        units = F.when(F.col("cohort") == F.lit(cohort), num(column)).otherwise(units)
+    rows = current.select(
+        "cohort", "version", code_key("outlet_code").alias("code_key"), "row_seq", "branch",
+        active_flag().alias("_a"), units.alias("_u"),
+    ).filter(F.col("code_key").isNotNull() & (F.col("code_key") != F.lit("")))
+    per = rows.groupBy("cohort", "version", "code_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("_a").alias("active"),
+        exact_sum("_u").alias("prev_units"),
+        F.min(F.struct("row_seq", "branch")).alias("_first"),
+    )
+    conflict = F.when(F.col("active") & (F.col("prev_units") <= 0), F.lit("active_without_sales")).when(
+        ~F.col("active") & (F.col("prev_units") > 0), F.lit("inactive_with_sales")
+    )
+    return per.select(
+        "cohort", "version", "code_key", F.col("_first.branch").alias("branch"), "rows", "active", "prev_units",
+        conflict.alias("conflict"),
+    ).filter(F.col("conflict").isNotNull())
+
+
+def cohort_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Activity flags of the current previous-month cohorts that contradict the sales beside them."""
+    return flag_conflicts(read_table(spark, root, "cohort_sheet"))

@@ -592,3 +592,17 @@ SELECT dataset, sheet, column_name, cells, blank, numeric, dates,
 FROM p"""
 
 ORACLES["column_type_profile"] = COLUMN_TYPE_PROFILE
+
+COHORT_FLAG_CONFLICTS = f"""WITH r AS (
+  SELECT cohort, version, {k('outlet_code')} AS code_key, row_seq, branch, coalesce(upper(active_flag) = 'O', false) AS a,
+    CASE cohort WHEN '전월가동(무선)' THEN {n('prev_wireless')} WHEN '전월가동(유선)' THEN {n('prev_wired')} END AS u
+  FROM {cur_by('cohort_sheet', 'cohort')} x WHERE cohort IN ('전월가동(무선)', '전월가동(유선)')),
+f AS (SELECT *, first_value(branch) OVER (PARTITION BY cohort, version, code_key ORDER BY row_seq) AS first_branch
+      FROM r WHERE coalesce(code_key <> '', false)),
+g AS (SELECT cohort, version, code_key, max(first_branch) AS branch, count(*) AS rows, bool_or(a) AS active,
+        coalesce({xs('u')}, 0) AS prev_units FROM f GROUP BY cohort, version, code_key),
+c AS (SELECT *, CASE WHEN active AND prev_units <= 0 THEN 'active_without_sales'
+                     WHEN NOT active AND prev_units > 0 THEN 'inactive_with_sales' END AS conflict FROM g)
+SELECT * FROM c WHERE conflict IS NOT NULL"""
+
+ORACLES["cohort_flag_conflicts"] = COHORT_FLAG_CONFLICTS

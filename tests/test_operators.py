@@ -168,3 +168,39 @@ def test_promote_skips_unknown_and_existing_accounts(spark):
     assert remaining.count() == 0
     again, _ = accounts.promote(new_staff.drop("is_new"), pending, chosen)
     assert again.filter("is_new").count() == 0
+
+
+def test_flag_conflicts_against_hand_counts(spark):
+    import datetime
+
+    from outletlens.plans.analytics import flag_conflicts
+
+    w, d, other = "전월가동(무선)", "전월가동(유선)", "2개월(무선)"
+    at = datetime.datetime(2026, 3, 1)
+    rows = [
+        # older upload of the wireless cohort: ignored
+        (w, 1, at, 1, "A1", "b0", "X", "9", None),
+        # current wireless upload
+        (w, 2, at, 1, " a1 ", "b1", "x", "5", None),  # inactive with 5 + 2 = 7 units
+        (w, 2, at, 2, "A1", "b9", " O", "2", None),  # ' O' is not the flag (untrimmed)
+        (w, 2, at, 3, "B2", "b2", "o", "0", "8"),  # active, wireless 0: conflict even though wired has 8
+        (w, 2, at, 3, "B2", "b2", "o", "0", "8"),  # exact copy
+        (w, 2, at, 4, "C3", "b3", "O", "n/a", None),  # active, unparsable: 0 units
+        (w, 2, at, 5, "D4", "b4", "O", "3", None),  # active with sales: fine
+        (w, 2, at, 6, None, "b5", "X", "4", None),  # no code: skipped
+        (w, 2, at, 7, "E5", "b6", None, "1,234", None),  # inactive, comma text is not a number: fine
+        # current wired upload: the wired column counts
+        (d, 3, at, 1, "A1", "b1", "X", "7", "1"),  # inactive with wired 1
+        (d, 3, at, 2, "F6", "b7", "O", "5", ""),  # active, wired blank: conflict
+        # another cohort: never checked
+        (other, 4, at, 1, "G7", "b8", "O", "0", "0"),
+    ]
+    schema = "cohort string, version long, uploaded_at timestamp, row_seq long, outlet_code string, branch string, active_flag string, prev_wireless string, prev_wired string"
+    got = sorted(tuple(r) for r in flag_conflicts(spark.createDataFrame(rows, schema)).collect())
+    assert got == [
+        (w, 2, "A1", "b1", 2, False, 7.0, "inactive_with_sales"),
+        (w, 2, "B2", "b2", 2, True, 0.0, "active_without_sales"),
+        (w, 2, "C3", "b3", 1, True, 0.0, "active_without_sales"),
+        (d, 3, "A1", "b1", 1, False, 1.0, "inactive_with_sales"),
+        (d, 3, "F6", "b7", 1, True, 0.0, "active_without_sales"),
+    ]
