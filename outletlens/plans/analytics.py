@@ -666,3 +666,38 @@ def flag_conflicts(cohorts: DataFrame) -> DataFrame:
 def cohort_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Activity flags of the current previous-month cohorts that contradict the sales beside them."""
     return flag_conflicts(read_table(spark, root, "cohort_sheet"))
+
+
+def activity_trend(cohorts: DataFrame) -> DataFrame:
+    """Active outlets per branch in every stored upload of every cohort.
+
+    An outlet is a normalised code (blank codes skipped) of one cohort upload; it is active when
+    any of its rows carries the flag and belongs to the branch of its first row. Per (cohort,
+    version, branch): ``outlets``, ``active``, ``inactive`` and ``rate`` = 100 * active / outlets,
+    one decimal half-even. The first aggregate reduces rows to outlets map-side, the second runs
+    over one row per outlet and upload.
+    """
+    outlets = (
+        cohorts.select(
+            "cohort", "version", "uploaded_at", code_key("outlet_code").alias("code_key"), "row_seq", "branch",
+            active_flag().alias("_a"),
+        )
+        .filter(F.col("code_key").isNotNull() & (F.col("code_key") != F.lit("")))
+        .groupBy("cohort", "version", "code_key")
+        .agg(F.max("uploaded_at").alias("uploaded_at"), F.max("_a").alias("_a"), F.min(F.struct("row_seq", "branch")).alias("_first"))
+    )
+    per = outlets.groupBy("cohort", "version", F.col("_first.branch").alias("branch")).agg(
+        F.max("uploaded_at").alias("uploaded_at"),
+        F.count(F.lit(1)).alias("outlets"),
+        F.count_if(F.col("_a")).alias("active"),
+    )
+    return per.select(
+        "cohort", "version", "uploaded_at", "branch", "outlets", "active",
+        (F.col("outlets") - F.col("active")).alias("inactive"),
+        ratio_percent(F.col("active"), F.col("outlets")).alias("rate"),
+    )
+
+
+def cohort_activity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Activity per branch across all stored cohort uploads, to follow the active rate over months."""
+    return activity_trend(read_table(spark, root, "cohort_sheet"))

@@ -606,3 +606,16 @@ c AS (SELECT *, CASE WHEN active AND prev_units <= 0 THEN 'active_without_sales'
 SELECT * FROM c WHERE conflict IS NOT NULL"""
 
 ORACLES["cohort_flag_conflicts"] = COHORT_FLAG_CONFLICTS
+
+COHORT_ACTIVITY_TREND = f"""WITH r AS (
+  SELECT cohort, version, uploaded_at, {k('outlet_code')} AS code_key, row_seq, branch, coalesce(upper(active_flag) = 'O', false) AS a
+  FROM cohort_sheet),
+f AS (SELECT *, first_value(branch) OVER (PARTITION BY cohort, version, code_key ORDER BY row_seq) AS first_branch
+      FROM r WHERE coalesce(code_key <> '', false)),
+o AS (SELECT cohort, version, code_key, max(uploaded_at) AS uploaded_at, bool_or(a) AS a, max(first_branch) AS branch
+      FROM f GROUP BY cohort, version, code_key),
+g AS (SELECT cohort, version, max(uploaded_at) AS uploaded_at, branch, count(*) AS outlets, count(*) FILTER (WHERE a) AS active
+      FROM o GROUP BY cohort, version, branch)
+SELECT cohort, version, uploaded_at, branch, outlets, active, outlets - active AS inactive, {ratio('active', 'outlets')} AS rate FROM g"""
+
+ORACLES["cohort_activity_trend"] = COHORT_ACTIVITY_TREND

@@ -23,6 +23,8 @@ JOBS = [
     analytics.measure_cell_quality,
     analytics.column_type_profile,
     analytics.overview_rollup_by_center,
+    analytics.cohort_flag_conflicts,
+    analytics.cohort_activity_trend,
 ]
 
 
