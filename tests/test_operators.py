@@ -204,3 +204,32 @@ def test_flag_conflicts_against_hand_counts(spark):
         (d, 3, "A1", "b1", 1, False, 1.0, "inactive_with_sales"),
         (d, 3, "F6", "b7", 1, True, 0.0, "active_without_sales"),
     ]
+
+
+def test_activity_trend_against_hand_counts(spark):
+    import datetime
+
+    from outletlens.plans.analytics import activity_trend
+
+    w, d = "전월가동(무선)", "2개월(유선)"
+    jan, feb = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 2, 1)
+    rows = [
+        (w, 1, jan, 1, "A1", "b1", "O"),
+        (w, 1, jan, 2, " a1", "b2", "X"),  # same outlet as A1: active, counted in b1 (its first row)
+        (w, 1, jan, 3, "B2", "b1", " O"),  # untrimmed flag is not active
+        (w, 1, jan, 4, "C3", "b2", "o"),
+        (w, 1, jan, 4, "C3", "b2", "o"),  # exact copy: still one outlet
+        (w, 1, jan, 5, None, "b2", "O"),  # no code: skipped
+        (w, 1, jan, 6, "D4", None, None),  # no branch: its own group
+        (w, 2, feb, 1, "A1", "b1", "Ｏ"),  # full-width letter is not the flag
+        (d, 3, feb, 1, "E5", "b1", "O"),
+    ]
+    schema = "cohort string, version long, uploaded_at timestamp, row_seq long, outlet_code string, branch string, active_flag string"
+    got = sorted((tuple(r) for r in activity_trend(spark.createDataFrame(rows, schema)).collect()), key=lambda r: (r[1], str(r[3])))
+    assert got == [
+        (w, 1, jan, None, 1, 0, 1, 0.0),
+        (w, 1, jan, "b1", 2, 1, 1, 50.0),
+        (w, 1, jan, "b2", 1, 1, 0, 100.0),
+        (w, 2, feb, "b1", 1, 0, 1, 0.0),
+        (d, 3, feb, "b1", 1, 1, 0, 100.0),
+    ]
