@@ -619,3 +619,11 @@ g AS (SELECT cohort, version, max(uploaded_at) AS uploaded_at, branch, count(*)
 SELECT cohort, version, uploaded_at, branch, outlets, active, outlets - active AS inactive, {ratio('active', 'outlets')} AS rate FROM g"""
 
 ORACLES["cohort_activity_trend"] = COHORT_ACTIVITY_TREND
+
+OWNER_ACTIVITY_SUMMARY = f"""WITH {LOOKUP},
+r AS (SELECT cohort, CASE WHEN {t('emp_id')} <> '' THEN {t('emp_id')} END AS emp_id, coalesce(upper(active_flag) = 'O', false) AS a
+      FROM {filled(cur_by('cohort_sheet', 'cohort'))} x),
+g AS (SELECT cohort, emp_id, count(*) AS total, count(*) FILTER (WHERE a) AS active FROM r GROUP BY cohort, emp_id)
+SELECT cohort, emp_id, total, active, total - active AS inactive, {ratio('active', 'total')} AS rate FROM g"""
+
+ORACLES["owner_activity_summary"] = OWNER_ACTIVITY_SUMMARY

@@ -25,6 +25,7 @@ JOBS = [
     analytics.overview_rollup_by_center,
     analytics.cohort_flag_conflicts,
     analytics.cohort_activity_trend,
+    reports.owner_activity_summary,
 ]
 
 
