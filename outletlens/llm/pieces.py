@@ -26,6 +26,7 @@ from outletlens.sources.tables import read_table
 
 MARK = "▁"
 _LITERAL = b"\xff"  # stands for a U+2581 of the text; no UTF-8 has this byte
+_WINDOW = 2048  # states looked through at once for free places
 _UNKNOWN_COST = 10.0  # an uncovered character scores this much below the worst piece
 
 
@@ -38,25 +39,25 @@ class DoubleArray:
             for i in range(len(key)):
                 children.setdefault(key[:i], set()).add(key[i] + 1)
                 children.setdefault(key[: i + 1], set())
-        size = 2 * len(children) + 600
+        size = 3 * len(children) + 2 * _WINDOW
         self.base, self.check, self.value = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-        free, lowest = np.ones(size, bool), 1
+        free, dense = np.ones(size, bool), 0
         free[0] = False
         state, values = {b"": 0}, {key: i for i, key in enumerate(keys)}
-        for prefix in sorted(children, key=lambda p: (len(p), -len(children[p]))):
+        for prefix in sorted(children, key=len):
             at = state[prefix]
             self.value[at] = values.get(prefix, -1)
-            labels = np.array(sorted(children[prefix]))
-            if not len(labels):
+            if not children[prefix]:
                 continue
-            while not free[lowest]:
-                lowest += 1
-            base = max(0, lowest - labels[0])
-            while not free[base + labels].all():
-                base += 1
-                if base + 300 >= len(free):
-                    free = np.append(free, np.ones(size, bool))
-                    self.base, self.check, self.value = (np.append(a, np.full(size, fill, np.int32)) for a, fill in ((self.base, 0), (self.check, -1), (self.value, -1)))
+            labels, window = np.array(sorted(children[prefix])), dense
+            while True:
+                spots = np.flatnonzero(free[window + 256 : window + _WINDOW]) + window + 256 - labels[0]
+                fits = spots[free[spots[:, None] + labels].all(axis=1)]
+                if len(fits):
+                    break
+                dense = window + _WINDOW - 256 if len(spots) < _WINDOW // 20 and window == dense else dense
+                window += _WINDOW - 256
+            base = int(fits[0])
             self.base[at], free[base + labels], self.check[base + labels] = base, False, at
             state.update((prefix + bytes([label - 1]), base + int(label)) for label in labels)
         end = int(np.flatnonzero(~free)[-1]) + 300

@@ -88,7 +88,8 @@ def _cuts(line: Line, shards: int) -> list[int]:
     for left, least in zip(range(shards, 1, -1), earliest[:0:-1], strict=True):
         fair = at + (line.total - at) // left
         below, above = line.edge(fair), line.edge(fair, up=True)
-        at = min(max(below if fair - below <= above - fair else above, least), line.edge(at + low))
+        nearest = below if at < below and fair - below <= above - fair else above
+        at = min(max(nearest, least), line.edge(at + low))
         cuts.append(at)
     return cuts
 

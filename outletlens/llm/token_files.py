@@ -28,7 +28,7 @@ from outletlens.llm.chunks import ChunkIds, portions
 from outletlens.sources.tables import read_table
 from outletlens.sources.warehouse import filesystem, run_dir, scratch_table
 
-MANIFEST = "part long, path string, docs long, tokens long, width int"
+MANIFEST = "part long, path string, docs long, tokens long, width long"
 NO_ID = np.iinfo(np.int64).min
 
 

@@ -13,6 +13,7 @@ from outletlens.llm.token_files import WordTokenizer, read_token_files, write_to
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WHOLE = Tokenizer.from_file(PATH)
 WHOLE.encode_special_tokens = True
+BY_WORD = WordTokenizer(PATH)
 
 
 def _ids(text):
@@ -22,7 +23,7 @@ def _ids(text):
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \ń'sİé <|>")), max_size=60))
 def test_cutting_at_spaces_keeps_the_ids(text):
-    ids, lengths = WordTokenizer(PATH)([text])
+    ids, lengths = BY_WORD([text])
     assert ids.tolist() == _ids(text) and lengths.tolist() == [len(ids)]
 
 
