@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outletlens.sources.warehouse import scratch_table
+
 _ID_BITS = 33  # monotonically_increasing_id puts the partition id above the low 33 bits
 
 
@@ -38,7 +40,6 @@ def assign_positions(
     ``order`` must break every tie between rows that differ in any output column; rows tied on
     the whole order are interchangeable.
     """
-    spark = df.sparkSession
     # Without an explicit count the range exchange takes the session's partition count and AQE
     # may coalesce small ranges; either way the one materialised copy fixes the partitioning.
     ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)).sortWithinPartitions(*order)
@@ -48,11 +49,7 @@ def assign_positions(
     )
     # Materialised as a Parquet table in the shared work folder: the per-partition counts then
     # read a single column, and lineage is cut so a lost executor cannot re-sample the ranges.
-    from outletlens.sources.warehouse import run_dir
-
-    path = f"{run_dir(spark, 'positions')}/rows"
-    tagged.write.mode("errorifexists").parquet(path)
-    tagged = spark.read.parquet(path)
+    tagged = scratch_table(tagged, "positions")
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a global window over it is tiny.
     offsets = counts.withColumn(

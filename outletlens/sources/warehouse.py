@@ -9,6 +9,7 @@ temporary folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -34,39 +35,59 @@ def base_dir(spark: SparkSession) -> str:
 
 
 def filesystem(path: str):
-    """(pyarrow file system, path inside it) for a local path, a ``file:`` path or a URI."""
+    """(pyarrow file system, path inside it) for file access inside tasks.
+
+    Spark's own names for a store are mapped to pyarrow's: ``s3a://`` to ``s3://``, and ``dbfs:/`` to its
+    mount under ``/dbfs``. A scheme pyarrow doesn't know raises ``ValueError`` naming the path.
+    """
     from pyarrow import fs
 
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if path.startswith("dbfs:/"):
+        return fs.LocalFileSystem(), "/dbfs/" + path.removeprefix("dbfs:").lstrip("/")
     if "://" in path:
-        return fs.FileSystem.from_uri(path)
+        try:
+            return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+        except OSError as exc:
+            raise ValueError(f"files can't be written from tasks to {path}: {exc}") from exc
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 
-def path_exists(path: str) -> bool:
-    from pyarrow import fs
+def _hadoop(path: str):
+    """(Spark's file system, path object): reaches every store that Spark itself can read."""
+    context = SparkSession.active().sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+
 
-    filesystem_, inner = filesystem(path)
-    return filesystem_.get_file_info(inner).type != fs.FileType.NotFound
+def path_exists(path: str) -> bool:
+    store, target = _hadoop(path)
+    return store.exists(target)
 
 
 def list_dir(path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    from pyarrow import fs
-
-    filesystem_, inner = filesystem(path)
-    if filesystem_.get_file_info(inner).type == fs.FileType.NotFound:
-        return []
-    return [info.base_name for info in filesystem_.get_file_info(fs.FileSelector(inner))]
+    store, target = _hadoop(path)
+    return [status.getPath().getName() for status in store.listStatus(target)] if store.exists(target) else []
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    path = f"{base_dir(spark)}/outletlens/{job}/{uuid.uuid4().hex}"
-    filesystem_, inner = filesystem(path)
-    filesystem_.create_dir(inner, recursive=True)
-    return path
+    """A fresh folder name for one run of ``job`` under the shared folder; whoever writes first creates it."""
+    return f"{base_dir(spark)}/outletlens/{job}/{uuid.uuid4().hex}"
+
+
+def scratch_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs no recomputation of what came before, and every reader sees
+    the same rows. The files are this run's own and go when the Spark application ends.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    store, target = _hadoop(path)
+    store.deleteOnExit(target)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_version(df: DataFrame, path: str, version: int, uploaded_at: bool = True, replace: bool = False) -> DataFrame:
