@@ -56,8 +56,8 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: f
     """How often each source's documents are taken: one row per source.
 
     ``sizes`` has source, size and draw (the seeded order, ``draw``). Every document is taken ``whole``
-    times; those before ``(cut_block, cut_draw)`` in the seeded order once more, as is the one at
-    ``fill_draw``, whose size comes nearest to the words still missing then. The running sum over a source
+    times; those before ``(cut_block, cut_draw)`` in the seeded order once more, as are a few at
+    ``fill_draws`` that make up for most of the words still missing then. The running sum over a source
     is taken over its blocks first and over single documents in one block only, so a source that holds a
     third of all documents is never gathered in one task.
     """
@@ -83,9 +83,16 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: f
         .select("of", "cut_block", "cut_draw", (F.col("rest") - F.coalesce(F.col("reached"), F.col("before"))).alias("missing")),
         "mix_cuts",
     )
-    later = sizes.join(cut, same).filter(~_before_cut(F.col("draw")) & (F.col("size") < 2 * F.col("missing")))
-    fill = later.groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), F.col("draw"))).getField("draw").alias("fill_draw"))
-    cut = cut.join(fill, same, "left").select("of", "cut_block", "cut_draw", "fill_draw")
+    # One later document of each range of sizes; those that still fit are taken, the largest first.
+    later = sizes.join(cut, same).filter(~_before_cut(F.col("draw")) & (F.col("size") > 0) & (F.col("size") <= F.col("missing")))
+    one = later.groupBy("source", "missing", F.floor(8 * F.log2("size"))).agg(F.min(F.struct("size", "draw")).alias("one"))
+    take = lambda at, one: F.when(
+        one["size"] <= at["missing"], F.struct((at["missing"] - one["size"]).alias("missing"), F.array_append(at["draws"], one["draw"]).alias("draws"))
+    ).otherwise(at)
+    none = F.struct(F.col("missing"), F.array().cast("array<long>").alias("draws"))
+    fill = one.groupBy("source", "missing").agg(F.sort_array(F.collect_list("one"), asc=False).alias("ones")).select(
+        "source", F.aggregate("ones", none, take).getField("draws").alias("fill_draws"))
+    cut = cut.join(fill, same, "left").select("of", "cut_block", "cut_draw", "fill_draws")
     return scratch_table(sources.join(cut, same, "left").drop("of", "rest"), "mix_plan")
 
 
@@ -104,7 +111,7 @@ def _before_cut(place: Column) -> Column:
 
 def times_taken(place: Column) -> Column:
     """Repetitions of a document, next to its source's row of the plan."""
-    more = _before_cut(place) | F.coalesce(place == F.col("fill_draw"), F.lit(False))
+    more = _before_cut(place) | F.coalesce(F.array_contains("fill_draws", place), F.lit(False))
     return F.col("whole") + more.cast("long")
 
 

@@ -89,6 +89,7 @@ class PieceModel:
         self.ids = np.array([i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))], np.int32)
         self.scores = np.array([model.get_score(int(i)) for i in self.ids])
         self.trie = DoubleArray([model.id_to_piece(int(i)).encode() for i in self.ids])
+        self.lookup = ChunkIds(self.encode_words)  # a worker keeps it from task to task
         if any(MARK in model.id_to_piece(int(i)).lstrip(MARK) for i in self.ids):
             raise ValueError(f"{path} has pieces that go beyond a word; texts can't be encoded word by word")
 
@@ -172,12 +173,11 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
-        lookup = ChunkIds(pieces.encode_words)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for some in portions(texts):
                 part = texts[some]
-                ids, lengths = lookup([] if text is None else words_of(text) for text in part)
+                ids, lengths = pieces.lookup([] if text is None else words_of(text) for text in part)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 none = np.array([text is None for text in part])
                 back = [None if empty else pieces.decode(ids[a:b].tolist()) for a, b, empty in zip(ends, ends[1:], none, strict=False)]

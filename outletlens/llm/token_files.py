@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,12 @@ MANIFEST = "part long, path string, docs long, tokens long, width long"
 NO_ID = np.iinfo(np.int64).min
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, so that the words it remembers serve all of the worker's tasks."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Ids by a tokenizer file that drops white space, so that a text may be cut at any space."""
 
@@ -64,7 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, part = WordTokenizer(tokenizer), TaskContext.get().partitionId()
+        encode, part = _tokenizer(tokenizer), TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}"
         store, inner = filesystem(path)
         store.create_dir(inner.rsplit("/", 1)[0], recursive=True)
