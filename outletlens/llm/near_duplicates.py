@@ -38,6 +38,8 @@ FEW_CANDIDATES = 40  # a node with more of them, counted by run, lengthens its p
 COMMON = 40  # nodes that share a very common run
 ROUNDS = 6  # at most, of checks against single nodes; what they miss is compared in full
 
+SAMPLED = 8  # one run in so many is used for these checks
+
 
 def sets_of_runs(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct runs of each text, as signed 64-bit hashes."""
@@ -116,11 +118,12 @@ def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _first_checks(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Each node with one of another group: of the first nodes of its runs, the one it shares most runs with."""
-    placed = shared.join(groups, "node")
+    # A sample of the runs finds the groups; what it misses is compared in full later.
+    placed = shared.filter(F.col("run") % SAMPLED == 0).select("run", "node", "n").join(groups, "node")
     first = placed.groupBy("run").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "group")).alias("first"))
     pairs = placed.join(first, "run").filter("group != first.group").groupBy(F.col("node").alias("b"), F.col("first.node").alias("a"), "n").count()
     best = pairs.groupBy("b", "n").agg(F.max(F.struct("count", "a")).alias("best"))
-    return best.filter(F.col("best.count") * 8 > F.col("n")).select("best.a", "b")  # half of a short prefix
+    return best.filter(F.col("best.count") * 8 * SAMPLED > F.col("n")).select("best.a", "b")  # half of a short prefix
 
 
 def _remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -131,6 +134,8 @@ def _remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     placed = shared.join(groups, "node")
     # Very common runs count between two nodes that have little else.
     placed = placed.filter("dense or not is_common")
+    across = placed.groupBy("run").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
+    placed = scratch_table(placed.join(across.select("run"), "run", "left_semi"), "near_duplicates_across")
     side = lambda name: placed.select("run", "is_common", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "need", "common", "dense", "group")])
     met = placed.select("run", F.col("group").alias("group_b")).distinct()
     across = side("a").join(met, "run").filter("group_a < group_b")
