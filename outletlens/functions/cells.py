@@ -82,7 +82,7 @@ def num_or_zero(c: Column | str) -> Column:
 
 def truncate(x: Column) -> Column:
     """Truncate a DOUBLE toward zero, as BIGINT."""
-    return x.cast("bigint")
+    return x.try_cast("bigint")
 
 
 def round_half_even_1(x: Column) -> Column:

@@ -183,7 +183,7 @@ def model_sums_per_outlet(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("code_key").isNotNull() & _nonblank_key(F.col("model")))
     return rows.groupBy("code_key", "model").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[_sum0(F.col(m)).cast("bigint").alias(m) for m in ("total", "new_line", "port_in", "upgrade")],
+        *[_sum0(F.col(m)).try_cast("bigint").alias(m) for m in ("total", "new_line", "port_in", "upgrade")],
     )
 
 
@@ -200,7 +200,7 @@ def model_share_by_branch(spark: SparkSession, root: str) -> DataFrame:
     """Each model's share of its branch's units, ranked within the branch."""
     ms = current_rows(read_table(spark, root, "model_sales_sheet"))
     rows = ms.select(
-        "branch", clean("model").alias("model"), F.coalesce(num("total").cast("bigint"), F.lit(0).cast("bigint")).alias("u")
+        "branch", clean("model").alias("model"), F.coalesce(num("total").try_cast("bigint"), F.lit(0).cast("bigint")).alias("u")
     ).filter(_nonblank_key(F.col("model")))
     per = rows.groupBy("branch", "model").agg(F.sum("u").alias("units"))
     # One row per (branch, model): the window partitions hold one branch's model list.
@@ -253,7 +253,7 @@ def model_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
         "branch",
         "center",
         clean("model").alias("model"),
-        *[num(m).cast("bigint").alias(m) for m in measures],
+        *[num(m).try_cast("bigint").alias(m) for m in measures],
     )
     cols = ["code_key", "branch", "center", "model", *measures]
     dedup = typed.groupBy("version", "row_seq").agg(
@@ -420,7 +420,7 @@ def overview_rollup_by_center(spark: SparkSession, root: str) -> DataFrame:
     agg = rows.rollup("branch", "center").agg(
         F.grouping_id().alias("_g"),
         F.countDistinct("code_key").alias("outlets"),
-        *[_sum0(F.col(m)).cast("bigint").alias(m) for m in ROLLUP_MEASURES],
+        *[_sum0(F.col(m)).try_cast("bigint").alias(m) for m in ROLLUP_MEASURES],
     )
     level = F.when(F.col("_g") == 0, F.lit("center")).when(F.col("_g") == 1, F.lit("branch")).otherwise(F.lit("all"))
     return agg.select(level.alias("level"), "branch", "center", "outlets", *ROLLUP_MEASURES)
@@ -584,7 +584,7 @@ def model_sales_trend(spark: SparkSession, root: str) -> DataFrame:
         "version",
         clean("model").alias("model"),
         code_key("outlet_code").alias("code_key"),
-        F.coalesce(num("total").cast("bigint"), F.lit(0).cast("bigint")).alias("u"),
+        F.coalesce(num("total").try_cast("bigint"), F.lit(0).cast("bigint")).alias("u"),
     ).filter(_nonblank_key(F.col("model")))
     per = rows.groupBy("version", "model").agg(F.sum("u").alias("units"), F.countDistinct("code_key").alias("outlets"))
     per = per.join(F.broadcast(ranks), "version")

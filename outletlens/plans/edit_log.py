@@ -1,89 +1,141 @@
-"""Replaying the directory edit log.
+"""Replaying the directory edit log in arrival order.
 
-The log is applied in arrival order in batches of consecutive edits (``batch_edits`` each). Inside
-a batch every kind of edit is applied as one set operation, in the order replace, upsert, patch,
-delete, prepend; so an outlet that receives two kinds of edit inside one batch sees them in that
-order rather than strictly by arrival. Each batch writes the next directory version, and a
-restarted replay continues after the last version written, so a stop loses or repeats nothing.
+An edit only ever matches rows whose trimmed, upper-cased outlet code is its own, so outlets are
+independent: each outlet's rows and edits are folded together, edit by edit, in the order of
+``edit_id``. How the log is cut into batches therefore doesn't change the result. A patch that gives
+a row another code ends its step; what follows sees the row under the new code.
+
+Directory versions are numbered by the last edit they include, counted from the version that the
+replay started from. A restarted replay continues after that edit, whether it was stopped or the log
+has grown since.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outletlens.functions import clean, code_key
 from outletlens.operators import directory as ops
-from outletlens.operators.ordering import assign_positions, ensure_checkpoint_dir
+from outletlens.operators.ordering import assign_positions
 from outletlens.sources.tables import DIRECTORY, DIRECTORY_COLUMNS, current_rows, read_table
-from outletlens.sources.warehouse import read_version, run_dir, write_version
+from outletlens.sources.warehouse import list_dir, path_exists, read_version, run_dir, scratch_table, write_version
 
-ORDER = ["replace", "upsert", "patch", "delete", "prepend"]
 BATCH_EDITS = 100_000
+FILLED = ("outlet_name", "emp_id", "emp_name", "branch", "address")  # what an upsert changes in a row it finds
 
 
-def _as_base(positioned: DataFrame) -> DataFrame:
-    return positioned.withColumnRenamed("position", "row_seq")
+def fold_outlet(rows: list[dict], edits: list[dict]) -> list[dict]:
+    """One outlet's rows after its edits.
+
+    Rows and edits have each column as stored and, under ``clean``, trimmed. ``place`` orders rows: prepended
+    ones come first, the newest before the others, and appended ones last.
+    """
+    for edit in edits:
+        own, trimmed = edit["clean"], {c: edit["clean"][c] or "" for c in DIRECTORY_COLUMNS}
+        match edit["action"]:
+            case "upsert":
+                found = [r for r in rows if r["clean"]["outlet_code"] == own["outlet_code"] and r["clean"]["center"] == own["center"] and None not in (own["outlet_code"], own["center"])]
+                for row in found:
+                    row |= {c: own[c] for c in FILLED} | {"clean": row["clean"] | {c: own[c] for c in FILLED}}
+                if not found:
+                    rows.append(own | {"clean": own, "place": (2, edit["edit_id"])})
+            case "replace":
+                found = [r for r in rows if r["outlet_code"] == trimmed["outlet_code"]]
+                for row in found:
+                    row |= trimmed | {"clean": trimmed}
+                if not found:
+                    rows.append(trimmed | {"clean": trimmed, "place": (2, edit["edit_id"])})
+            case "patch" if edit["field"] in DIRECTORY_COLUMNS and rows and own["outlet_code"] is not None:
+                row = min(rows, key=lambda r: r["place"])
+                row["clean"] = row["clean"] | {edit["field"]: edit["value"]}
+                row |= row["clean"]
+            case "prepend":
+                rows.append({c: edit[c] or "" for c in DIRECTORY_COLUMNS} | {"clean": trimmed, "place": (0, -edit["edit_id"])})
+            case "delete" if edit["outlet_code"] is not None:
+                rows = [r for r in rows if (r["outlet_code"] or "").lower() != edit["outlet_code"].lower()]
+    return rows
+
+
+def _fold(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
+    rows = [r | {"place": (r["grp"], r["ord"])} for r in directory.astype(object).where(directory.notna(), None).to_dict("records")]
+    edits = edits.astype(object).where(edits.notna(), None).sort_values("edit_id").to_dict("records")
+    out = fold_outlet(sorted(rows, key=lambda r: r["place"]), edits)
+    return pd.DataFrame([(*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in out], columns=["grp", "ord", *DIRECTORY_COLUMNS])
+
+
+def _with_clean(df: DataFrame, *more: F.Column) -> DataFrame:
+    return df.select(*more, *DIRECTORY_COLUMNS, F.struct(*[clean(c).alias(c) for c in DIRECTORY_COLUMNS]).alias("clean"), F.coalesce(code_key("outlet_code"), F.lit("")).alias("key"))
 
 
 def apply_edit_batch(directory: DataFrame, edits: DataFrame) -> DataFrame:
-    """The directory after one batch of mixed edits, with ``row_seq`` = new 1-based row order."""
-    current = directory.select("row_seq", *DIRECTORY_COLUMNS)
-    present = {r[0] for r in edits.select("action").distinct().collect()}
-    steps = {
-        "replace": ops.replace_rows,
-        "upsert": ops.upsert,
-        "patch": ops.patch_cells,
-        "delete": ops.delete_keys,
-        "prepend": ops.prepend_rows,
-    }
-    for action in ORDER:
-        if action not in present:
-            continue
-        chosen = edits.filter(F.col("action") == F.lit(action))
-        # Steps are chained on a composite order key; rows are numbered once, after the batch.
-        current = ops.chain(steps[action](current, chosen))
-    return _as_base(ops.finish(ops._base(current)))
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The directory after the edits in arrival order, with ``row_seq`` = new 1-based row order.
+
+    Only outlets with edits are grouped; all other rows pass through. Rows without a code match no edit.
+    """
+    edits = scratch_table(edits.dropDuplicates(["edit_id"]), "edit_batch")
+    moves = [r[0] for r in edits.filter("action = 'patch' and field = 'outlet_code'").select("edit_id").orderBy("edit_id").collect()]
+    current = directory.select(F.lit(1).alias("grp"), F.col("row_seq").cast("bigint").alias("ord"), *DIRECTORY_COLUMNS)
+    schema = current.schema
+    for after, last in pairwise([None, *moves, None]):
+        some = edits.filter((F.lit(after is None) | (F.col("edit_id") > after)) & (F.lit(last is None) | (F.col("edit_id") <= last)))
+        some = _with_clean(some, F.col("edit_id"), F.col("action"), F.col("field"), clean("value").alias("value"))
+        rows = _with_clean(current, F.col("grp"), F.col("ord"))
+        touched = some.select("key").filter("key != ''").distinct()
+        rest = rows.join(touched, "key", "left_anti").select(*schema.names)
+        edited = rows.join(touched, "key", "left_semi").groupBy("key").cogroup(some.groupBy("key")).applyInPandas(_fold, schema)
+        current = rest.unionByName(edited)
+        if last is not None:
+            current = scratch_table(current, "edit_step")
+    order = [F.col("grp"), F.col("ord"), *[F.col(c).asc_nulls_first() for c in DIRECTORY_COLUMNS]]
+    return assign_positions(current, order, name="row_seq").select("row_seq", *DIRECTORY_COLUMNS)
+
+
+def _versions(path: str) -> list[int]:
     """Finished versions of the table at ``path``: version folders holding a ``_SUCCESS`` marker."""
-    from outletlens.sources.warehouse import list_dir, path_exists
+    return sorted(int(n.split("=", 1)[1]) for n in list_dir(path) if n.startswith("version=") and path_exists(f"{path}/{n}/_SUCCESS"))
+
 
-    out = []
-    for name in list_dir(path):
-        if name.startswith("version=") and path_exists(f"{path}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def apply_edits(spark: SparkSession, edits: DataFrame, base: DataFrame, target: str) -> DataFrame:
+    """Apply those of ``edits`` that the directory at ``target`` lacks, as its next version; returns the newest version.
+
+    ``base`` is the directory that the first version at ``target`` starts from; its version is kept beside the
+    table, so that a later call with a newer base goes on from the same one.
+    """
+    start_path = f"{target}_start"
+    if not path_exists(f"{start_path}/_SUCCESS"):
+        base.agg(F.max("version").alias("version")).coalesce(1).write.mode("overwrite").parquet(start_path)
+    start = int(spark.read.parquet(start_path).first()[0])
+    done = _versions(target)
+    applied = done[-1] - start if done else 0
+    current = read_version(spark, target, done[-1]) if done else base.filter(F.col("version") == start)
+    edits = edits.filter(F.col("edit_id") > applied)
+    last = edits.agg(F.max("edit_id")).first()[0]
+    return current if last is None else write_version(apply_edit_batch(current, edits), target, start + last, replace=True)
 
 
 def replay_edit_log(
     spark: SparkSession, root: str, target: str | None = None, batch_edits: int = BATCH_EDITS, max_batches: int | None = None
 ) -> DataFrame:
-    """Replay the whole edit log on the current directory; returns the directory after the last batch applied.
+    """Replay the edit log on the current directory; returns the directory after the last edit applied.
 
-    ``target`` is the directory table written to; rerunning with the same ``target`` resumes after
-    the last completed batch. ``max_batches`` bounds the work of one call (the rest waits for the
-    next call).
+    ``target`` is the directory table written to; rerunning with the same ``target`` applies the edits that
+    it lacks. ``batch_edits`` bounds the edits of one version and ``max_batches`` the work of one call.
     """
     target = target or f"{run_dir(spark, 'apply_directory_edit_log')}/{DIRECTORY}"
-    ensure_checkpoint_dir(spark)
     base = current_rows(read_table(spark, root, DIRECTORY))
     ops.require_rows(base, "directory")
-    first = int(base.agg(F.max("version")).first()[0])
     edits = read_table(spark, root, "directory_edits")
-    numbered = assign_positions(edits, [F.col("edit_id").asc()], name="_n").withColumn(
-        "_batch", ((F.col("_n") - 1) / F.lit(batch_edits)).cast("bigint")
-    )
-    last = numbered.agg(F.max("_batch")).first()[0]
-    batches = 0 if last is None else int(last) + 1
-    done = [v for v in _versions(spark, target) if v > first]
-    start = (max(done) - first) if done else 0
-    current = read_version(spark, target, first + start) if start else base
-    stop = batches if max_batches is None else min(batches, start + max_batches)
-    for b in range(start, stop):
-        chunk = numbered.filter(F.col("_batch") == b).drop("_n", "_batch")
-        # A version folder without its marker is this replay's own unfinished batch: redo it.
-        current = write_version(apply_edit_batch(current, chunk), target, first + b + 1, replace=True)
+    current = apply_edits(spark, edits.limit(0), base, target)
+    done = _versions(target)
+    applied = done[-1] - int(spark.read.parquet(f"{target}_start").first()[0]) if done else 0
+    numbered = assign_positions(edits.filter(F.col("edit_id") > applied).select("edit_id").distinct(), [F.col("edit_id")], name="n", start=0)
+    ends = [r[0] for r in numbered.groupBy(F.floor(F.col("n") / batch_edits).alias("batch")).agg(F.max("edit_id").alias("last")).orderBy("batch").select("last").collect()]
+    for last in ends[:max_batches]:
+        current = apply_edits(spark, edits.filter(F.col("edit_id") <= last), base, target)
     return current.select(F.col("row_seq").alias("position"), *DIRECTORY_COLUMNS)
 
 

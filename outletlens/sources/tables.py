@@ -37,6 +37,7 @@ WIRED_DAILY_SHEETS = [
     "신규접수I",
     "신규접수T",
 ]
+BRANCHES = ["가람지사", "누리지사", "다온지사", "라온지사", "미르지사", "벼리지사", "아라지사", "한솔지사"]
 COHORTS = ["전월가동(무선)", "전월가동(유선)", "2개월(무선)", "2개월(유선)", "전월신규점"]
 DAY_COLUMNS = [f"day_{d:02d}" for d in range(1, 32)]
 
@@ -52,13 +53,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def current_rows(df: DataFrame, sheet_col: str | None = None) -> DataFrame:
     """Rows of the highest version, per sheet when ``sheet_col`` is given; copies included.
 
-    The per-sheet maxima form a tiny table (one row per sheet) that is semi-joined back, so the
-    plan is one partial/final aggregate on ``version`` plus a broadcastable semi join; no window
-    is needed and no task holds a whole sheet.
+    The current versions (one per sheet) reach the scan as a scalar subquery on ``version``, which
+    prunes the folders of older uploads when the table is partitioned by it. Tables with several
+    sheets are then semi-joined on sheet and version.
     """
-    keys = [sheet_col] if sheet_col else []
-    latest = df.groupBy(*keys).agg(F.max("version").alias("version"))
-    return df.join(latest, on=keys + ["version"], how="left_semi")
+    if not sheet_col:
+        return df.filter(F.col("version") == df.agg(F.max("version")).scalar())
+    latest = df.groupBy(sheet_col).agg(F.max("version").alias("version"))
+    current = latest.agg(F.collect_set("version")).scalar()
+    return df.filter(F.array_contains(current, F.col("version"))).join(latest, on=[sheet_col, "version"], how="left_semi")
 
 
 def version_rank(df: DataFrame, sheet_col: str | None = None) -> DataFrame:

@@ -254,22 +254,14 @@ def run_directory_edit_apply(
 ) -> None:
     """Apply each micro-batch of edits to the directory and write the result as a new version.
 
-    Version ``first + batch_id`` holds the directory after batch ``batch_id``; a replayed batch
-    rewrites its own version from the version before it, so restarts neither lose nor repeat
-    edits. ``base`` is the directory the stream starts from.
+    Versions are numbered by their last edit, so a batch that is replayed after a stop adds only what
+    the directory lacks. ``base`` is the directory the stream starts from; its version is kept with the
+    table, so a restart with a newer base goes on from the same one.
     """
-    from outletlens.operators.ordering import ensure_checkpoint_dir
-    from outletlens.plans.edit_log import apply_edit_batch
-    from outletlens.sources.warehouse import read_version, write_version
-
-    ensure_checkpoint_dir(spark)
-
-    first = int(base.agg(F.max("version")).first()[0]) + 1
+    from outletlens.plans.edit_log import apply_edits
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = base if batch_id == 0 else read_version(spark, directory_path, first + batch_id - 1)
-        edited = apply_edit_batch(previous.withColumn("version", F.lit(first + batch_id - 1)), batch)
-        write_version(edited, directory_path, first + batch_id, replace=True)
+        apply_edits(spark, batch, base, directory_path)
 
     _run(source(spark, folder, schema), checkpoint, handle, trigger=trigger)
 

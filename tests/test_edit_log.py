@@ -1,41 +1,59 @@
-"""The edit-log replay resumes after a stop and ends where an uninterrupted replay ends."""
+"""Replaying directory edits: worked examples, any batch size, and edits that arrive after a finished replay."""
 
 import os
 import tempfile
 
-from outletlens.plans.edit_log import _versions, replay_edit_log
+import pytest
+from pyspark.sql import functions as F
 
+from outletlens.plans.edit_log import apply_edit_batch, replay_edit_log
+from outletlens.sources.tables import DIRECTORY_COLUMNS, current_rows, read_table
 
-def test_replay_resumes_without_loss_or_repeat(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    whole = replay_edit_log(spark, root, target=tempfile.mkdtemp(prefix="replay-whole-") + "/d", batch_edits=8)
-    expected = sorted(tuple(r) for r in whole.collect())
-    target = tempfile.mkdtemp(prefix="replay-resume-") + "/d"
-    replay_edit_log(spark, root, target=target, batch_edits=8, max_batches=1)
-    first = _versions(spark, target)
-    assert len(first) == 1
-    resumed = replay_edit_log(spark, root, target=target, batch_edits=8)
-    assert sorted(tuple(r) for r in resumed.collect()) == expected
-    again = replay_edit_log(spark, root, target=target, batch_edits=8)
-    assert _versions(spark, target) == sorted(_versions(spark, target))
-    assert sorted(tuple(r) for r in again.collect()) == expected
+EDITS = "edit_id long, action string, outlet_code string, center string, outlet_name string, emp_id string, emp_name string, branch string, address string, field string, value string"
+
+
+def _edit(edit_id, action, code, name=None, field=None, value=None):
+    return (edit_id, action, code, "C", name, None, None, None, None, field, value)
+
+
+def _apply(spark, *edits):
+    rows = [(1, " a1 ", "old", "B", "C", "", "", ""), (2, "A1", "second", "B", "C", "", "", ""), (3, "B2", "other", "B", "C", "", "", ""), (4, None, "no code", "B", "C", "", "", "")]
+    directory = spark.createDataFrame(rows, "row_seq long, " + ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS))
+    out = apply_edit_batch(directory, spark.createDataFrame(edits, EDITS)).orderBy("row_seq").collect()
+    return [(r.outlet_code, r.outlet_name) for r in out]
 
 
-def test_chained_batch_equals_numbering_after_every_step(spark, data_dir):
-    from pyspark.sql import functions as F
+def test_edits_of_one_outlet_follow_their_order(spark):
+    rest = [("B2", "other"), (None, "no code")]
+    delete, upsert = _edit(5, "delete", "a1"), lambda i: _edit(i, "upsert", "A1", "new")
+    assert _apply(spark, delete, upsert(6)) == [(" a1 ", "old"), *rest, ("A1", "new")]
+    assert _apply(spark, upsert(4), delete) == [(" a1 ", "old"), *rest]
+    assert _apply(spark, _edit(1, "patch", "A1", field="outlet_code", value="Z9"), _edit(2, "replace", "Z9", "moved"), _edit(3, "prepend", "N", "top")) == [
+        ("N", "top"), ("Z9", "moved"), ("A1", "second"), *rest]
+
+
+@pytest.fixture(scope="module")
+def whole(spark, data_dir):
+    return sorted(map(str, replay_edit_log(spark, os.path.join(data_dir, "sf0.001")).collect()))
+
+
+def test_batches_and_stops_change_nothing(spark, data_dir, whole):
+    root = os.path.join(data_dir, "sf0.001")
+    target = tempfile.mkdtemp(prefix="replay-") + "/d"
+    replay_edit_log(spark, root, target=target, batch_edits=8, max_batches=1)
+    assert sorted(map(str, replay_edit_log(spark, root, target=target, batch_edits=8).collect())) == whole
+    assert sorted(map(str, replay_edit_log(spark, root, target=target).collect())) == whole
 
-    from outletlens.operators import directory as ops
-    from outletlens.plans.edit_log import ORDER, apply_edit_batch
-    from outletlens.sources.tables import DIRECTORY_COLUMNS, current_rows, read_table
 
+def test_edits_after_a_finished_replay_are_applied(spark, data_dir, tmp_path, whole):
     root = os.path.join(data_dir, "sf0.001")
-    base = current_rows(read_table(spark, root, "outlet_directory"))
+    current_rows(read_table(spark, root, "outlet_directory")).write.parquet(f"{tmp_path}/outlet_directory.parquet")
     edits = read_table(spark, root, "directory_edits")
-    steps = {"replace": ops.replace_rows, "upsert": ops.upsert, "patch": ops.patch_cells, "delete": ops.delete_keys, "prepend": ops.prepend_rows}
-    current = base.select("row_seq", *DIRECTORY_COLUMNS)
-    for action in ORDER:
-        current = ops.finish(steps[action](current, edits.filter(F.col("action") == action))).withColumnRenamed("position", "row_seq")
-        current = current.checkpoint()
-    stepwise = sorted(tuple(r) for r in current.collect())
-    chained = sorted(tuple(r) for r in apply_edit_batch(base, edits).select("row_seq", *DIRECTORY_COLUMNS).collect())
-    assert chained == stepwise
+    edits.filter("edit_id % 9 != 0 and edit_id < 15").write.parquet(f"{tmp_path}/directory_edits.parquet")
+    target = f"{tmp_path}/d"
+    replay_edit_log(spark, str(tmp_path), target=target)
+    replay_edit_log(spark, str(tmp_path), target=target)
+    edits.filter(F.col("edit_id") >= 15).write.mode("append").parquet(f"{tmp_path}/directory_edits.parquet")
+    late = replay_edit_log(spark, str(tmp_path), target=target)
+    at_once = replay_edit_log(spark, str(tmp_path))
+    assert sorted(map(str, late.collect())) == sorted(map(str, at_once.collect()))
