@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 KEPT_CHUNKS = 600_000
+AT_ONCE = 10_000  # chunks encoded in one call, which bounds what an encoder holds
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -33,7 +34,8 @@ class ChunkIds:
         fresh = list({chunk for text in texts for chunk in text if chunk not in places})
         kept = len(places), len(self.ids)
         if fresh:
-            ids, lengths = self.encode(fresh)
+            some = [self.encode(fresh[i : i + AT_ONCE]) for i in range(0, len(fresh), AT_ONCE)]
+            ids, lengths = (np.concatenate(part) for part in zip(*some, strict=True))
             places.update(zip(fresh, range(kept[0], kept[0] + len(fresh)), strict=True))
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
         at = np.fromiter((places[chunk] for text in texts for chunk in text), np.int64)
@@ -47,7 +49,7 @@ class ChunkIds:
         return out, np.diff(ends)
 
 
-def portions(texts: list[str | None], most: int = 4_000_000) -> Iterable[slice]:
+def portions(texts: list[str | None], most: int = 2_000_000) -> Iterable[slice]:
     """Cut a batch so that each portion has about ``most`` characters, or one longer text."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -80,7 +80,9 @@ def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = scratch_table(listed.join(often, "run"), "near_duplicates_shared")
     cost = F.sum(F.when(~F.col("late"), F.col("nodes") - 1))
     common = F.count(F.when(F.col("nodes") > COMMON, 1))
-    costs = shared.groupBy("node").agg(F.coalesce(cost, F.lit(0)).alias("cost"), common.alias("common"))
+    costs = shared.groupBy("node").agg(F.coalesce(cost, F.lit(0)).alias("cost"), common.alias("common"), F.count("*").alias("have"), F.max("n").alias("size"))
+    # A partner has at least three quarters of the size, and so needs at least so many common runs.
+    costs = costs.filter(F.col("have") > F.floor(F.col("size") / 16))
     long = F.col("cost") > FEW_CANDIDATES - 1
     costs = costs.select("node", long.alias("long"), F.when(long, F.col("common")).otherwise(0).alias("common"))
     need = F.when(F.col("long"), 1 + F.floor(F.col("n") / 12)).otherwise(1)
@@ -154,12 +156,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = scratch_table(sets.filter("n > 0").groupBy("set").agg(F.min("at").alias("node")), "near_duplicates_nodes")
     shared = _shared_runs(sets, nodes)
     groups = scratch_table(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
+    candidates = scratch_table(sets.select("at", "runs").join(groups, F.col("at") == F.col("node"), "left_semi"), "near_duplicates_candidates")
     for turn in range(ROUNDS):
-        links = scratch_table(_links(_first_checks(shared, groups, turn), sets), "near_duplicates_links")
+        links = scratch_table(_links(_first_checks(shared, groups, turn), candidates), "near_duplicates_links")
         if links.isEmpty():
             break
         groups = merge_groups(groups, links)
-    groups = merge_groups(groups, _links(_remaining_pairs(shared, groups), sets))
+    groups = merge_groups(groups, _links(_remaining_pairs(shared, groups), candidates))
     groups = nodes.join(groups, "node", "left").select("set", F.coalesce("group", "node").alias("group"))
     named = sets.select("row.row", "row.doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(groups, "set", "left")
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id")).filter("group is not null")

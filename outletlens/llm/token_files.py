@@ -51,12 +51,8 @@ class WordTokenizer:
         self.lookup = ChunkIds(self._encode)
 
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for start in range(0, len(chunks), 10_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks[start : start + 10_000], add_special_tokens=False)]
-            ids += [np.fromiter((i for one in found for i in one), np.int32)]
-            lengths += map(len, found)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        return np.fromiter((i for one in found for i in one), np.int32), np.array([len(one) for one in found], np.int64)
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         return self.lookup((text or "").replace("\n", " ").split(" ") for text in texts)
