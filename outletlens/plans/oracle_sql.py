@@ -122,8 +122,8 @@ _DAYS = [f"day_{d:02d}" for d in range(1, 32)] + ["total"]
 
 
 def _daily_total(c: str) -> str:
-    s = f"CAST(trunc(coalesce({xs(n(c))}, 0)) AS DOUBLE)"
-    return f"(CASE WHEN {s} <> 0 THEN {s} END)"
+    s = f"coalesce({xs(n(c))}, 0)"
+    return f"(CASE WHEN {s} <> 0 THEN CAST(trunc({s}) AS DOUBLE) END)"
 
 
 DAILY_WIRELESS_REPORT = f"""WITH {LOOKUP},
