@@ -1,8 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join on five-word runs with adaptive multi-match prefixes.
 
-Two documents link when at least 75 % of their distinct runs are common. Runs are hashed and sorted by hash, an
-order that is the same for all documents. Two documents that link share at least one run among the first
-quarter of each, and at least ``1 + more`` if both look at ``more`` further runs. So:
+Two documents link when at least 75 % of their distinct runs are common. Runs are hashed and sorted by hash, those
+of widespread passages last, an order that is the same for all documents. Two documents that link share at least
+one run among the first quarter of each, and at least ``1 + more`` if both look at ``more`` further runs. So:
 
 1. Documents with equal sets of runs become one node.
 2. Each node lists its prefix, lengthened. Runs in one node only are dropped, which leaves a small table.
@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.llm.chunks import portions
+from outletlens.llm.chunks import portions, spread
 from outletlens.llm.shingles import mixed, runs, word_hashes
 from outletlens.sources.tables import read_table
 from outletlens.sources.warehouse import scratch_table
@@ -36,6 +36,7 @@ from outletlens.sources.warehouse import scratch_table
 WIDTH, PERCENT = 5, 75
 FEW_CANDIDATES = 40  # a node with more of them, counted by run, lengthens its prefix
 COMMON = 40  # nodes that share a very common run
+MOST_WIDESPREAD = 2_000_000  # runs that all tasks are told to put last
 ROUNDS = 6  # at most, of checks against single nodes; what they miss is compared in full
 
 SAMPLED = 8  # one run in so many is used for these checks
@@ -70,10 +71,39 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(sizes)
 
 
+def _widespread_runs(sets: DataFrame, nodes: DataFrame) -> np.ndarray:
+    """Runs that many nodes have, sorted. One node in 16 is asked, as the answer only decides which runs come last."""
+    asked = sets.filter(F.col("set") % 16 == 0).join(nodes, F.col("at") == F.col("node"), "left_semi")
+    total = asked.agg(F.sum("n")).first()[0] or 0
+    least = max(2, total // MOST_WIDESPREAD)  # fewer than total / least runs can be found more often
+    often = asked.select(F.explode("runs").alias("run")).groupBy("run").count().filter(F.col("count") > least)
+    return np.sort(often.select("run").toArrow()["run"].to_numpy())
+
+
+def _prefixes(sets: DataFrame, widespread: np.ndarray) -> DataFrame:
+    """at, n and the lengthened prefix of each set of runs."""
+    shared = sets.sparkSession.sparkContext.broadcast(widespread)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.append(shared.value, np.iinfo(np.int64).max)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                some = batch.slice(start, 1000)
+                n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
+                late = last[np.searchsorted(last, found)] == found
+                ordered = found[np.argsort(2 * np.repeat(np.arange(len(n)), n) + late, kind="stable")]
+                size = np.minimum(n + 1 + n * PERCENT // -100 + n // 12, n)
+                ends = pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), some.column(1), pa.ListArray.from_arrays(ends, pa.array(ordered[spread(np.cumsum(n) - n, size)]))], names=["at", "n", "runs"])
+
+    return sets.select("at", "n", "runs").mapInArrow(cut, "at long, n long, runs array<long>")
+
+
 def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """run, node and what a match of the node needs: the runs of each chosen prefix that other nodes have too."""
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    prefixes = sets.select("at", "n", F.slice("runs", 1, F.least(short + F.floor(F.col("n") / 12), F.col("n")).cast("int")).alias("runs"))
+    prefixes = _prefixes(sets, _widespread_runs(sets, nodes))
     listed = prefixes.join(nodes, F.col("at") == F.col("node"), "left_semi")
     listed = listed.select(F.col("at").alias("node"), "n", F.posexplode("runs").alias("place", "run")).withColumn("late", F.col("place") >= short).drop("place")
     often = listed.groupBy("run").agg(F.count("*").alias("nodes")).filter("nodes > 1")
