@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import EXACT, clean, code_key, exact_sum, is_blank, num, ratio_percent
 from outletlens.operators.accounts import pending_requests
 from outletlens.operators.ordering import assign_positions, first_per_key
-from outletlens.operators.owners import fill_owner, owner_lookup, salted_key
+from outletlens.operators.owners import fill_owner, owner_lookup
 from outletlens.sources.tables import (
     DAY_COLUMNS,
     IDENTITY,
@@ -48,15 +48,17 @@ def owner_lookup_job(spark: SparkSession, root: str) -> DataFrame:
 def owner_fill_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per sheet and branch: rows, rows already owned, rows the directory fills, rows still ownerless.
 
-    All current sheets are unioned first so the lookup is joined once.
+    All current sheets are unioned and counted per outlet code first, so the lookup is joined once and
+    to counts, not to rows.
     """
     sheets = current_sales_sheets(spark, root)
-    keys = owner_lookup(current_directory(spark, root)).select(F.col("code_key").alias("_k"), F.lit(True).alias("_known"))
-    j = sheets.withColumn("_k", salted_key(sheets)).join(keys, "_k", "left")
-    owned = ~is_blank("emp_id")
-    filled = is_blank("emp_id") & F.coalesce(F.col("_known"), F.lit(False))
-    out = j.groupBy("dataset", "sheet", "branch").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(owned).alias("owned"), F.count_if(filled).alias("filled")
+    keys = owner_lookup(current_directory(spark, root)).select("code_key", F.lit(True).alias("_known"))
+    per_code = sheets.groupBy("dataset", "sheet", "branch", code_key("outlet_code").alias("code_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~is_blank("emp_id")).alias("owned")
+    )
+    fills = F.when(F.col("_known"), F.col("rows") - F.col("owned")).otherwise(0)
+    out = per_code.join(keys, "code_key", "left").groupBy("dataset", "sheet", "branch").agg(
+        F.sum("rows").alias("rows"), F.sum("owned").alias("owned"), F.sum(fills).alias("filled")
     )
     return out.withColumn("ownerless", F.col("rows") - F.col("owned") - F.col("filled"))
 
@@ -93,9 +95,8 @@ def orphan_sales_outlets(spark: SparkSession, root: str) -> DataFrame:
     sheets = current_sales_sheets(spark, root).withColumn("code_key", code_key("outlet_code")).filter(
         _nonblank_key(F.col("code_key"))
     )
-    return sheets.join(known, "code_key", "left_anti").groupBy("dataset", "sheet", "code_key").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    per_code = sheets.groupBy("dataset", "sheet", "code_key").agg(F.count(F.lit(1)).alias("rows"))
+    return per_code.join(known, "code_key", "left_anti").select("dataset", "sheet", "code_key", "rows")
 
 
 def staff_outlet_load(spark: SparkSession, root: str) -> DataFrame:
@@ -453,12 +454,12 @@ def daily_long_form(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows whose stated total is missing or differs from the sum of their day cells."""
-    d = _current_daily(spark, root).dropDuplicates(["sheet", "version", "row_seq"])
     zero = F.lit(0).cast(EXACT)
     day_sum = sum((F.coalesce(num(c).cast(EXACT), zero) for c in DAY_COLUMNS), zero)
-    rows = d.select("sheet", "row_seq", "outlet_code", num("total").alias("stated"), day_sum.alias("_exact"))
+    rows = _current_daily(spark, root).select("sheet", "version", "row_seq", "outlet_code", num("total").alias("stated"), day_sum.alias("_exact"))
     differs = F.col("stated").isNull() | (F.col("stated").cast(EXACT) != F.col("_exact"))
-    return rows.filter(differs).select(
+    # Copies of a row go last, when few rows are left.
+    return rows.filter(differs).dropDuplicates(["sheet", "version", "row_seq"]).select(
         "sheet", "row_seq", "outlet_code", "stated", F.col("_exact").cast("double").alias("day_sum"),
         F.when(F.col("stated").isNull(), F.lit("total_missing")).otherwise(F.lit("total_differs")).alias("reason"),
     )
@@ -481,15 +482,16 @@ def daily_peak_day_by_branch(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_contract_expiry(spark: SparkSession, root: str, within_days: int = 90) -> DataFrame:
     """Partner outlets whose contract (full ISO end date) ends within ``within_days`` or has ended."""
-    p = current_rows(read_table(spark, root, "partner_sheet")).dropDuplicates(["version", "row_seq"])
+    p = current_rows(read_table(spark, root, "partner_sheet"))
     t = clean("contract_end")
     end = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     # The reference day is the upload's calendar day in UTC, whatever the session time zone.
     tz = spark.conf.get("spark.sql.session.timeZone")
     ref = F.to_date(F.to_utc_timestamp("uploaded_at", tz))
-    rows = p.select("row_seq", "outlet_code", "branch", end.alias("end_date"), ref.alias("_ref"))
+    rows = p.select("version", "row_seq", "outlet_code", "branch", end.alias("end_date"), ref.alias("_ref"))
     rows = rows.withColumn("days_to_end", F.datediff("end_date", "_ref").cast("int"))
-    return rows.filter(F.col("end_date").isNotNull() & (F.col("days_to_end") <= within_days)).select(
+    due = rows.filter(F.col("end_date").isNotNull() & (F.col("days_to_end") <= within_days))
+    return due.dropDuplicates(["version", "row_seq"]).select(
         "row_seq", "outlet_code", "branch", "end_date", "days_to_end",
         F.when(F.col("days_to_end") < 0, F.lit("expired")).otherwise(F.lit("expiring")).alias("status"),
     )

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from outletlens.functions import code_key
 
 
-def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Arriving Parquet files under ``folder`` (searched recursively), oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -143,32 +143,27 @@ EDIT_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, action string
 
 
 def run_directory_edit_counts(
-    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, lateness: str = "12 hours",
-    trigger: dict | None = None, state_partitions: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType, checkpoint: str, sink: str, trigger: dict | None = None,
 ) -> None:
-    """Hourly edit counts per action, with exact distinct outlets, late edits included.
+    """Hourly edit counts per action, with exact distinct outlets, however late an edit arrives.
 
-    State is kept per (hour, action, outlet key) so that distinct outlets stay exact; the
-    watermark (``lateness`` behind the latest edit time seen) lets Spark drop the state of hours
-    that can no longer change. Each batch writes the updated keys; readers keep the newest count
-    per key and fold keys into hours.
+    Each batch writes its own counts per (hour, action, outlet key); readers add them up and fold keys
+    into hours. Nothing is kept between batches, so no hour is ever closed to late edits.
     """
-    edits = source(spark, folder, schema).withColumn("code_key", code_key("outlet_code"))
-    counts = (
-        edits.withWatermark("edited_at", lateness)
-        .groupBy(F.window("edited_at", "1 hour").alias("w"), "action", "code_key")
-        .agg(F.count(F.lit(1)).alias("edits"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "code_key", "edits")
-    )
-    _run(counts, checkpoint, lambda df, bid: _write_batch(df, sink, bid), trigger=trigger, state_partitions=state_partitions)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("edited_at", "1 hour").alias("w"), "action", code_key("outlet_code").alias("code_key")).agg(
+            F.count(F.lit(1)).alias("edits"))
+        hours = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "code_key", "edits")
+        _write_batch(hours, sink, batch_id)
+
+    _run(source(spark, folder, schema), checkpoint, handle, trigger=trigger)
 
 
 def directory_edit_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    stored = _read_sink(spark, sink, EDIT_COUNT_SCHEMA)
-    per_key = _latest_per_key(stored.withColumn("_k", F.coalesce("code_key", F.lit("\u0000"))), ["window_start", "action", "_k"])
-    return per_key.groupBy("window_start", "window_end", "action").agg(
-        F.sum("edits").cast("bigint").alias("edits"), F.count("code_key").alias("outlets")
-    )
+    hour = ["window_start", "window_end", "action"]
+    per_key = _read_sink(spark, sink, EDIT_COUNT_SCHEMA).groupBy(*hour, "code_key").agg(F.sum("edits").alias("edits"))
+    return per_key.groupBy(*hour).agg(F.sum("edits").cast("bigint").alias("edits"), F.count("code_key").alias("outlets"))
 
 
 # ---------------------------------------------------------------------------------------------
