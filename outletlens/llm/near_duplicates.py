@@ -8,9 +8,11 @@ one run among the first quarter of each, and at least ``1 + more`` if both look
 2. Each node lists its prefix, lengthened. Runs in one node only are dropped, which leaves a small table.
 3. A node whose runs lead to few candidates keeps the short prefix and needs one match. One with costly runs
    keeps the lengthened prefix and needs as many more matches. As more are needed than it has very common runs,
-   these can't decide alone and are left out: a passage in a million documents makes no candidates.
-4. Large groups of near copies are joined first: each node is checked against the node that comes first in a
-   changing random order among those with its runs. What is linked by then needs no further comparison; all
+   these can't decide alone and are left out: a passage in a million documents makes no candidates. A node with
+   little but very common runs keeps these, in the short prefix. The sizes of both sides shorten all prefixes
+   further, so that a text with too many runs of its own drops out before it meets a large group.
+4. Large groups of near copies are joined first: each node is checked against the few nodes that come first in
+   changing random orders among those with its runs. What is linked by then needs no further comparison; all
    remaining pairs between different groups are counted, and checked on their whole sets.
 
 Equal sets are told by a 64-bit hash. Letters A-Z count as lower case; a text with fewer than five words
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.llm.chunks import portions, spread
@@ -37,8 +39,8 @@ WIDTH, PERCENT = 5, 75
 FEW_CANDIDATES = 40  # a node with more of them, counted by run, lengthens its prefix
 COMMON = 40  # nodes that share a very common run
 MOST_WIDESPREAD = 2_000_000  # runs that all tasks are told to put last
-ROUNDS = 6  # at most, of checks against single nodes; what they miss is compared in full
-
+ROUNDS = 3  # at most, of checks against few nodes; what they miss is compared in full
+ORDERS = 5  # nodes that come first in so many orders are checked in each round
 SAMPLED = 8  # one run in so many is used for these checks
 
 
@@ -105,23 +107,34 @@ def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
     prefixes = _prefixes(sets, _widespread_runs(sets, nodes))
     listed = prefixes.join(nodes, F.col("at") == F.col("node"), "left_semi")
-    listed = listed.select(F.col("at").alias("node"), "n", F.posexplode("runs").alias("place", "run")).withColumn("late", F.col("place") >= short).drop("place")
-    often = listed.groupBy("run").agg(F.count("*").alias("nodes")).filter("nodes > 1")
+    listed = listed.select(F.col("at").alias("node"), "n", F.posexplode("runs").alias("place", "run")).withColumn("late", F.col("place") >= short)
+    often = listed.groupBy("run").agg(F.count("*").alias("nodes"), F.min("n").alias("least")).filter("nodes > 1")
     shared = scratch_table(listed.join(often, "run"), "near_duplicates_shared")
     cost = F.sum(F.when(~F.col("late"), F.col("nodes") - 1))
     common = F.count(F.when(F.col("nodes") > COMMON, 1))
-    costs = shared.groupBy("node").agg(F.coalesce(cost, F.lit(0)).alias("cost"), common.alias("common"), F.count("*").alias("have"), F.max("n").alias("size"))
-    # A partner has at least three quarters of the size, and so needs at least so many common runs.
-    costs = costs.filter(F.col("have") > F.floor(F.col("size") / 16))
+    # A partner's size is at least that of the smallest node with the run, so one match lies in a still shorter prefix.
+    first = F.count(F.when(F.col("place") <= F.col("n") - _least_common("n", "least"), 1))
+    costs = shared.groupBy("node").agg(F.coalesce(cost, F.lit(0)).alias("cost"), common.alias("common"), first.alias("first"), F.count("*").alias("have"), F.max("n").alias("size"))
+    # With three quarters of the size at least, a partner also needs so many common runs in the lengthened prefixes.
+    costs = costs.filter((F.col("first") > 0) & (F.col("have") > F.floor(F.col("size") / 16)))
     long = F.col("cost") > FEW_CANDIDATES - 1
-    costs = costs.select("node", long.alias("long"), F.when(long, F.col("common")).otherwise(0).alias("common"))
-    need = F.when(F.col("long"), 1 + F.floor(F.col("n") / 12)).otherwise(1)
+    more = F.floor(F.col("size") / 12)
+    dense = long & (2 * F.col("common") > more)
+    costs = costs.select(
+        "node", "first", long.alias("long"), dense.alias("dense"), F.when(long & ~dense, F.col("common")).otherwise(0).alias("common"),
+        F.when(long & ~dense, 1 + more).otherwise(1).alias("need"))
     return scratch_table(
-        shared.join(costs, "node").filter("long or not late").withColumn("need", need)
-        .select("run", "node", "n", "need", "common", (2 * F.col("common") >= F.col("need")).alias("dense"), (F.col("nodes") > COMMON).alias("is_common")),
+        shared.join(costs, "node").filter("long or not late")
+        .select("run", "node", "n", "place", "least", "first", "need", "common", "dense", (F.col("nodes") > COMMON).alias("is_common")),
         "near_duplicates_runs")
 
 
+def _least_common(a: str, b: str) -> Column:
+    """How many runs two linked sets of ``a`` and ``b`` runs have in common at least."""
+    smaller = F.greatest(F.col(b), F.ceil(F.col(a) * PERCENT / 100))
+    return F.ceil((F.col(a) + smaller) * PERCENT / (100 + PERCENT))
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
     of = lambda name: sets.select(F.col("at").alias(name), F.col("runs").alias(f"runs_{name}"))
@@ -149,13 +162,17 @@ def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _first_checks(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Each node with one of another group: of the first nodes of its runs, the one it shares most runs with."""
+    """Pairs of nodes in different groups: each node with the first nodes of its runs in ``ORDERS`` random orders."""
     # A sample of the runs finds the groups; what it misses is compared in full later.
-    placed = shared.filter(F.col("run") % SAMPLED == 0).select("run", "node", "n").join(groups, "node")
-    first = placed.groupBy("run").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "group")).alias("first"))
-    pairs = placed.join(first, "run").filter("group != first.group").groupBy(F.col("node").alias("b"), F.col("first.node").alias("a"), "n").count()
-    best = pairs.groupBy("b", "n").agg(F.max(F.struct("count", "a")).alias("best"))
-    return best.filter(F.col("best.count") * 8 * SAMPLED > F.col("n")).select("best.a", "b")  # half of a short prefix
+    placed = shared.filter(F.col("run") % SAMPLED == 0).select("run", F.col("node").alias("b"), "n", "first")
+    draws = [F.xxhash64(F.lit(ORDERS * turn + i), "b") % 1_000_000 for i in range(ORDERS)]
+    draws[0] -= F.col("first") * 1_000_000  # nodes with few runs of their own are similar to most of their group
+    firsts = F.array(*[F.min_by("b", draw) for draw in draws])
+    firsts = placed.groupBy("run").agg(F.array_distinct(firsts).alias("firsts")).select("run", F.explode("firsts").alias("a"))
+    pairs = placed.join(firsts, "run").filter("a != b").groupBy("a", "b", "n").count()
+    pairs = pairs.filter(F.col("count") * 8 * SAMPLED > F.col("n"))  # half of a short prefix
+    name = lambda side: groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}"))
+    return pairs.join(name("a"), "a").join(name("b"), "b").filter("group_a != group_b").select("a", "b")
 
 
 def _remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -163,18 +180,22 @@ def _remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
     Groups meet before their nodes do, so that a run common to one large group makes no pairs within it.
     """
-    placed = shared.join(groups, "node")
-    # Very common runs count between two nodes that have little else.
-    placed = placed.filter("dense or not is_common")
-    across = placed.groupBy("run").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    placed = scratch_table(placed.join(across.select("run"), "run", "left_semi"), "near_duplicates_across")
-    side = lambda name: placed.select("run", "is_common", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "need", "common", "dense", "group")])
+    placed = shared.filter(F.col("place") < F.col("n") - _least_common("n", "least") + F.col("need")).join(groups, "node")
+    # Very common runs only count for nodes that have little else.
+    across = placed.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("dense").alias("any_dense"))
+    across = across.filter("low < high").select("run", "any_dense")
+    placed = scratch_table(placed.join(across, "run").filter("any_dense or not is_common"), "near_duplicates_across")
+    side = lambda name: placed.select("run", "is_common", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "place", "need", "common", "dense", "group")])
     met = placed.select("run", F.col("group").alias("group_b")).distinct()
     across = side("a").join(met, "run").filter("group_a < group_b")
-    pairs = across.join(side("b").drop("is_common"), ["run", "group_b"]).filter(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-    both = F.col("dense_a") & F.col("dense_b")
-    need = F.least("need_a", "need_b") - F.when(both, 0).otherwise(F.least("common_a", "common_b"))
-    pairs = pairs.filter(both | ~F.col("is_common")).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), need.alias("need")).count()
+    either = F.col("dense_a") | F.col("dense_b")
+    both = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
+    near = (F.col("place_a") < F.col("n_a") - both + F.col("need_a")) & (F.col("place_b") < F.col("n_b") - both + F.col("need_b"))
+    a, b = across.alias("a"), side("b").drop("is_common").alias("b")
+    met = (F.col("a.run") == F.col("b.run")) & (F.col("a.group_b") == F.col("b.group_b"))
+    pairs = a.join(b, met & near & (either | ~F.col("is_common")))
+    need = F.least("need_a", "need_b") - F.when(either, 0).otherwise(F.least("common_a", "common_b"))
+    pairs = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), need.alias("need")).count()
     return pairs.filter("count >= need").select("a", "b")
 
 
