@@ -2,13 +2,16 @@
 
 Each vector is cut in two halves and each half is given to the nearest of ``k`` centroids, so that ``k`` squared
 cells hold all vectors. A query visits cells in the order of its summed distance to both centroids, found with a
-heap, until they hold ``CANDIDATES`` vectors, and ranks these by their exact inner product. One more coordinate,
+heap, until they hold enough different vectors, and ranks these by their exact inner product. One more coordinate,
 which makes all indexed vectors equally long, turns the largest inner product into the smallest distance.
 
-Centroids come from at most ``SAMPLE`` vectors; every vector is indexed. Full cells are searched in blocks, of
-vectors and of queries, so no task depends on how many fall into one cell. Vectors that are null, zero, or hold
-null or non-finite numbers take no part. Of rows with equal ids the smallest vector counts. Equal scores go to
-the smaller id. Without vectors there are no results.
+How many vectors are enough depends on the table: few where vectors form clusters, up to half of them where they
+don't. Some of the queries, searched in full over a sample, tell how far to go to find ``FOUND`` of the nearest.
+
+Centroids come from at most ``SAMPLE`` vectors; every vector is indexed. Cells are searched in blocks, of vectors
+and of queries: small cells share a block and full cells have several, so no task depends on how many vectors fall
+into one cell. Vectors that are null, zero, or hold null or non-finite numbers take no part. Of rows with equal ids
+the smallest vector counts. Equal scores go to the smaller id. Without vectors there are no results.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from outletlens.sources.warehouse import scratch_table
 SAMPLE = 20_000
 CELL_ROWS = 40  # vectors that a cell holds on average
 MOST_CENTROIDS = 256
-CANDIDATES = 3000
+FOUND = 0.95  # share of the nearest vectors that the visited cells should hold
+TRIALS = 400  # queries that tell how many vectors to search
 _BLOCK = 4000
+_LEAST_BLOCKS = 16  # small tables are cut finer, for several tasks
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -54,13 +59,42 @@ def _centroids(points: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
 
 
 class MultiIndex:
-    """Two codebooks and the number of vectors in each cell."""
+    """Two codebooks, the number of different vectors in each cell, and the blocks that hold its rows."""
 
     def __init__(self, sample: np.ndarray, longest: float, rows: int):
         self.longest, self.half = longest, max(1, sample.shape[1] // 2)
         k = int(np.clip(round((rows / CELL_ROWS) ** 0.5), 1, MOST_CENTROIDS))
         self.books = [_centroids(part, k) for part in self.halves(sample)]
         self.counts = np.zeros((len(self.books[0]), len(self.books[1])), np.int64)
+        self.first = self.last = np.zeros(self.counts.size, np.int64)
+
+    def fill(self, cells: np.ndarray, different: np.ndarray, rows: np.ndarray) -> None:
+        """Take the numbers of different vectors and of rows by cell, and deal the rows out to blocks."""
+        self.counts.flat[cells] = different
+        held = np.zeros(self.counts.size, np.int64)
+        held[cells] = rows
+        size, ends = min(_BLOCK, -(-int(held.sum()) // _LEAST_BLOCKS)), np.cumsum(held)
+        self.first, self.last = (ends - held) // size, np.maximum(ends - 1, 0) // size
+
+    def enough(self, queries: np.ndarray, sample: np.ndarray, k: int) -> int:
+        """How many different vectors to visit for ``FOUND`` of the ``k`` nearest.
+
+        The best of the sample stand for the best of all vectors, as many as fall to its share (one at least, which
+        errs towards more). ``sample`` has no vector twice; a query's own vector doesn't count.
+        """
+        share = int(np.clip(round(k * len(sample) / self.counts.sum()), 1, len(sample)))
+        place = {vector.tobytes(): i for i, vector in enumerate(sample)}
+        scores = queries @ sample.T
+        for query, own in zip(queries, scores, strict=True):
+            if (at := place.get(query.tobytes())) is not None:
+                own[at] = -np.inf
+        best = self.cells(sample)[np.argpartition(-scores, share - 1, axis=1)[:, :share]]
+        reached = np.zeros(self.counts.size, np.int64)
+        needed = []
+        for cells, nearest_cells in zip(self.visit(queries, int(self.counts.sum())), best, strict=True):
+            reached[cells] = np.cumsum(self.counts.flat[cells])
+            needed.append(reached[nearest_cells])
+        return int(np.quantile(np.concatenate(needed), FOUND, method="higher"))
 
     def halves(self, vectors: np.ndarray, query: bool = False) -> tuple[np.ndarray, np.ndarray]:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(1), 0))
@@ -86,6 +120,14 @@ class MultiIndex:
                     heapq.heappush(heap, (a[order_a[i + 1]] + b[order_b[0]], i + 1, 0))
             yield cells
 
+    def blocks(self, vectors: np.ndarray, candidates: int) -> Iterator[list[int]]:
+        """For each query the blocks that hold the cells to search."""
+        for cells in self.visit(vectors, candidates):
+            edges = np.zeros(self.last[-1] + 2, np.int64)
+            np.add.at(edges, self.first[cells], 1)
+            np.add.at(edges, self.last[cells] + 1, -1)
+            yield np.flatnonzero(np.cumsum(edges)).tolist()
+
 
 def _search(k: int):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
@@ -96,8 +138,8 @@ def _search(k: int):
         vectors = vectors.sort_by("vec_id")
         x, ids = _matrix(vectors["vector"].combine_chunks()), vectors["vec_id"].to_numpy()
         parts = []
-        for start in range(0, queries.num_rows, 250):
-            some = queries.slice(start, 250)
+        for start in range(0, queries.num_rows, 50):
+            some = queries.slice(start, 50)
             q, of = _matrix(some["vector"].combine_chunks()), some["query_id"].to_numpy()
             scores = np.zeros((len(q), len(x)))
             for d in range(x.shape[1]):  # in one order for all, so that equal vectors score equally
@@ -112,8 +154,11 @@ def _search(k: int):
     return search
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, candidates: int = CANDIDATES) -> DataFrame:
-    """query_id, rank, vec_id and score of the ``k`` best found for each query row of ``vectors`` (vec_id, embedding)."""
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, candidates: int | None = None) -> DataFrame:
+    """query_id, rank, vec_id and score of the ``k`` best found for each query row of ``vectors`` (vec_id, embedding).
+
+    ``candidates`` is the least number of different vectors that a query is compared with; by default the table tells it.
+    """
     spark = vectors.sparkSession
     real = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).filter("vec_id is not null").filter(real)
@@ -122,8 +167,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, candidates: int =
     total, longest = rows.agg(F.count("*"), F.max(length)).first()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()
-    index = MultiIndex(_matrix(sample["vector"].combine_chunks()), longest, total)
+    draw = lambda some, most: _matrix(some.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(most).toArrow()["vector"].combine_chunks())
+    sample = draw(rows, SAMPLE)
+    index = MultiIndex(sample, longest, total)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,26 +177,34 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, candidates: int =
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(index.cells(_matrix(batch.column(1))))], schema=pa.schema([batch.schema.field(0), batch.schema.field(1), ("cell", pa.int64())]))
 
     indexed = scratch_table(rows.mapInArrow(assign, "vec_id long, vector array<double>, cell long"), "ann_cells")
-    for cell, count in indexed.groupBy("cell").count().collect():  # at most the square of the centroids
-        index.counts.flat[cell] = count
+    copies = indexed.groupBy("cell", F.xxhash64("vector").alias("vector")).count()
+    held = copies.groupBy("cell").agg(F.count("*").alias("different"), F.sum("count").alias("rows")).toArrow()  # at most the square of the centroids
+    index.fill(*(held[name].to_numpy() for name in ("cell", "different", "rows")))
+    if candidates is None:
+        trials = draw(rows.filter(is_query), TRIALS)
+        candidates = index.enough(trials, sample, k) if len(trials) else 0
     full = spark.sparkContext.broadcast(index)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells = list(full.value.visit(_matrix(batch.column(1)), candidates))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cells, pa.list_(pa.int64()))], schema=pa.schema([("query_id", pa.int64()), batch.schema.field(1), ("cells", pa.list_(pa.int64()))]))
-
-    queries = scratch_table(rows.filter(is_query).mapInArrow(visit, "query_id long, vector array<double>, cells array<long>"), "ann_queries")
-    asked = queries.select("query_id", F.explode("cells").alias("cell")).groupBy("cell").count().select("cell", F.ceil(F.col("count") / _BLOCK).alias("query_blocks"))
-    blocks = indexed.groupBy("cell").count().select("cell", F.ceil(F.col("count") / _BLOCK).alias("blocks")).join(asked, "cell")
-    blocks = F.broadcast(scratch_table(blocks, "ann_blocks"))  # at most one row for each cell
-    deal = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = indexed.join(blocks, "cell").select("cell", deal("vec_id", "blocks").alias("block"), each("query_blocks").alias("query_block"), "vec_id", "vector")
-    right = queries.select("query_id", "vector", F.explode("cells").alias("cell")).join(blocks, "cell").select(
-        "cell", each("blocks").alias("block"), deal("query_id", "query_blocks").alias("query_block"), "query_id", "vector")
-    keys = ["cell", "block", "query_block"]
+                blocks = list(full.value.blocks(_matrix(batch.column(1)), candidates))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.int64()))], schema=pa.schema([("query_id", pa.int64()), batch.schema.field(1), ("blocks", pa.list_(pa.int64()))]))
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, draw = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            first, last = full.value.first[cell], full.value.last[cell]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(first + draw % (last - first + 1))], schema=pa.schema([batch.schema.field(0), batch.schema.field(1), ("block", pa.int64())]))
+
+    queries = scratch_table(rows.filter(is_query).mapInArrow(visit, "query_id long, vector array<double>, blocks array<long>"), "ann_queries")
+    asked = queries.select(F.explode("blocks").alias("block")).groupBy("block").agg(F.ceil(F.count("*") / _BLOCK).alias("query_blocks"))
+    asked = F.broadcast(scratch_table(asked, "ann_blocks"))  # one row for each block of vectors
+    shelved = indexed.select("vec_id", "vector", "cell", F.xxhash64("vec_id").alias("draw")).mapInArrow(shelve, "vec_id long, vector array<double>, block long")
+    left = shelved.join(asked, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block"), "vec_id", "vector")
+    right = queries.select("query_id", "vector", F.explode("blocks").alias("block")).join(asked, "block").select(
+        "block", F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_block"), "query_id", "vector")
+    keys = ["block", "query_block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_search(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -39,3 +39,17 @@ def test_few_and_no_vectors(spark):
     out = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in ann.nearest(table, F.col("vec_id") % 20 == 0).collect())
     assert out == [(0, 1, 20, 5.0), (0, 2, 3, 3.0), (20, 1, 0, 5.0), (20, 2, 3, 4.0)]
     assert ann.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_without_clusters_and_next_to_many_copies(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(0, 1, (13_000, 64))
+    x[10_000:] = x[1]  # fill a cell with copies
+    x[:2000:100] = x[1] + draw.normal(0, 0.7, (20, 64))  # queries that come to this cell first
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    out = ann.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).toPandas()
+    scores = x[::100] @ x.T
+    scores[np.arange(130), np.arange(0, 13_000, 100)] = -np.inf
+    least = np.sort(scores, axis=1)[:, -20]
+    assert len(out) == 130 * 20
+    assert (out.score >= least[out.query_id // 100] - 1e-9).mean() >= 0.9
