@@ -1,10 +1,10 @@
 """Quality rules: lines that a host repeats across its documents go, and so do documents left without much else.
 
 Lines are compared in lower case with single spaces, by hash. A line is boilerplate when it stands in more than
-``most`` different texts of one host (the column ``source``). Copies of a text, exact or with small changes,
-count as one text here: they are told by a small sample of each text's word runs, and a line whose documents
-are mostly copies of each other is left to the search for near duplicates. A document fails when more than half
-of its words stand in boilerplate lines, when it has too few words, or when its words mostly repeat themselves.
+``most`` different texts of one host (the column ``source``). Near duplicates count as one text here, so that the
+lines of a text with many copies aren't taken for boilerplate; they are searched among the texts with widely
+shared lines only. A document fails when more than half of its words stand in boilerplate lines, when it has too
+few words, or when its words mostly repeat themselves.
 
 Null and empty texts have no words and fail. Documents without a source form one host. Repeated rows are judged
 alike. An empty table gives an empty result.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from outletlens.llm.chunks import portions
+from outletlens.llm.near_duplicates import near_duplicates
 from outletlens.llm.shingles import runs, word_hashes
 from outletlens.sources.tables import read_table
 from outletlens.sources.warehouse import scratch_table
@@ -32,7 +33,7 @@ LEAST_WORDS = 50
 MOST_TEXTS = 10  # of one host that may share a line
 
 _NOT_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, and bytes that continue a character
-_MEASURES = "row long, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, host string, sample long, lines array<struct<line: long, words: long>>"
+_MEASURES = "row long, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, host string, text_key long, lines array<struct<line: long, words: long>>"
 
 
 def _line(words: list[bytes]) -> int:
@@ -68,12 +69,12 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     lines[key] = lines.get(key := _line(of), 0) + len(of)
                 rows.append((
                     len(text.translate(None, _NOT_CHARS)), len(text) - len(text.translate(None, SYMBOLS)), len(full) - len(set(full)), _repeated(own),
-                    int(own.min() >> np.uint64(1)) if len(own) else 0, [{"line": k, "words": n} for k, n in lines.items()]))
-            chars, symbols, duplicates, repeated, sample, lines = zip(*rows, strict=True)
+                    [{"line": k, "words": n} for k, n in lines.items()]))
+            chars, symbols, duplicates, repeated, lines = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row")[some], batch.column("doc_id")[some], pa.array(n_words), *(pa.array(x, pa.int64()) for x in (chars, symbols, duplicates, repeated)),
-                 batch.column("host")[some], pa.array(sample, pa.int64()), pa.array(lines, pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())])))],
-                names=["row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "host", "sample", "lines"])
+                 batch.column("host")[some], batch.column("text_key")[some], pa.array(lines, pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())])))],
+                names=["row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "host", "text_key", "lines"])
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -81,14 +82,27 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs.doc_id, docs.source, docs.text)
 
 
+def _boilerplate(docs: DataFrame, lines: DataFrame, most: int) -> DataFrame:
+    """The places (host and line) that more than ``most`` different texts share."""
+    texts = lines.select("place", "text_key").distinct()
+    often = texts.groupBy("place").count().filter(F.col("count") > most).select("place")
+    shared = scratch_table(texts.join(often, "place"), "quality_shared_lines")
+    if shared.isEmpty():
+        return shared.select("place")
+    having = shared.select(F.col("text_key").alias("doc_id")).distinct()
+    found = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text").join(having, "doc_id", "left_semi"))
+    groups = found.select(F.col("doc_id").alias("text_key"), F.coalesce("group", "doc_id").alias("group")).distinct()
+    different = shared.join(groups, "text_key").select("place", "group").distinct().groupBy("place").count()
+    return different.filter(F.col("count") > most).select("place")
+
+
 def judge(docs: DataFrame, most: int = MOST_TEXTS) -> DataFrame:
     """The measures and the verdict for each row of ``docs``, with the boilerplate lines it has (``boilerplate``)."""
-    read = docs.select(row_key(docs).alias("row"), docs.doc_id.cast("long").alias("doc_id"), docs.source.cast("string").alias("host"), docs.text.cast("binary").alias("text"))
+    read = docs.select(row_key(docs).alias("row"), docs.doc_id.cast("long").alias("doc_id"), docs.source.cast("string").alias("host"), F.xxhash64(docs.text).alias("text_key"), docs.text.cast("binary").alias("text"))
     rows = scratch_table(read.mapInArrow(_measures, _MEASURES), "quality_measures")
-    lines = rows.select("row", "sample", F.explode("lines").alias("of"), "host").select(
-        "row", "sample", F.xxhash64("host", "of.line").alias("place"), "of.line", "of.words")
-    texts = lines.groupBy("place", "sample").count().groupBy("place").agg(F.count("*").alias("texts"), F.sum("count").alias("docs"))
-    common = texts.filter((F.col("texts") > most) & (3 * F.col("texts") >= F.col("docs"))).select("place")
+    lines = rows.select("row", "text_key", F.explode("lines").alias("of"), "host").select(
+        "row", "text_key", F.xxhash64("host", "of.line").alias("place"), "of.line", "of.words")
+    common = scratch_table(_boilerplate(docs, lines, most), "quality_boilerplate")
     found = lines.join(common, "place").groupBy("row", "line").agg(F.max("words").alias("words"))
     found = found.groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

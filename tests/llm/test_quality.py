@@ -66,3 +66,18 @@ def test_kept_documents_lose_only_shared_lines(spark):
     assert "HERE" not in texts[3].text and len(texts[3].text.split()) == 120 and texts[3].n_chars == len(texts[3].text)
     assert len(texts[220].text.split()) == 160
     assert filter_documents(docs.limit(0)).count() == 0
+
+
+def test_templates_and_footers_are_told_from_copies(spark):
+    draw = random.Random(6)
+    text = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    rows = []
+    for share in (60, 70, 80):  # pages that are mostly template, each with a text of its own
+        template = text(2 * share)
+        rows += [(1000 * share + i, f"{template}\n{text(200 - 2 * share)}", f"host {share}") for i in range(40)]
+    footer, copied = "all rights reserved by us", text(150)
+    rows += [(i, f"{text(150)}\n{footer}", "h") for i in range(20)]
+    rows += [(100 + i, f"{copied}\n{footer}\nend {i}", "h") for i in range(100)]  # many copies of one more page
+    out = judge(spark.createDataFrame([(i, t, None, s, len(t), "") for i, t, s in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.n_boilerplate_words for r in out} == {i: 5 if s == "h" else 2 * int(s[5:]) for i, _, s in rows}
+    assert {r.doc_id for r in out if r.kept} == {*range(20), *range(100, 200)}
