@@ -6,6 +6,9 @@ fall back to their bytes. A space is the marker U+2581 in pieces and one marker
 turns markers back into spaces and drops the first. A U+2581 of the text itself is written as bytes, so that
 every text decodes to itself.
 
+A model of merges has ranks for scores, which don't add up along a path. ``piece_scores`` gives pieces log scores from
+their use in a corpus: counted first in the words as the model's own encoder cuts them, then in the best paths.
+
 Null text has an empty list of ids and null as its decoded text; the empty text has the marker alone and
 decodes to itself. Repeated rows and ids are encoded each on its own.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +27,12 @@ from pyspark.sql import functions as F
 
 from outletlens.llm.chunks import ChunkIds, portions, spread
 from outletlens.sources.tables import read_table
+from outletlens.sources.warehouse import scratch_table
 
 MARK = "▁"
 _LITERAL = b"\xff"  # stands for a U+2581 of the text; no UTF-8 has this byte
 _WINDOW = 2048  # states looked through at once for free places
+_UNUSED = 0.1  # count of a piece that the corpus doesn't use
 _UNKNOWN_COST = 10.0  # an uncovered character scores this much below the worst piece
 
 
@@ -167,9 +173,50 @@ def words_of(text: str) -> list[str]:
     return [f" {word}" for word in text.split(" ")]
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id, n_tokens, ids and the text decoded from them, for each row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for some in portions(texts):
+            counts = Counter(word for text in texts[some] if text is not None for word in words_of(text))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+
+def piece_scores(docs: DataFrame, model: str) -> np.ndarray:
+    """Log scores of the model's pieces, by how often the texts of ``docs`` use them."""
+    from sentencepiece import SentencePieceProcessor
+
+    own, pieces = SentencePieceProcessor(model_file=model), PieceModel(model)
+    words = scratch_table(docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "piece_words")
+
+    def cut(some: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = own.encode([word[1:] for word in some])  # the encoder puts a marker first
+        return np.array([i for of in ids for i in of], np.int64), np.array([len(of) for of in ids])
+
+    for first in (True, False):
+        shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+        def count(batches: Iterator[pa.RecordBatch], first: bool = first, shared=shared) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(shared.value.texts), np.int64)
+            for batch in batches:
+                some, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                for part in portions(some, 100_000):
+                    ids, lengths = cut(some[part]) if first else shared.value.encode_words(some[part])
+                    np.add.at(total, ids, np.repeat(n[part], lengths))
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
+
+        used = words.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()  # at most one row for each piece
+        counts = np.full(len(pieces.texts), _UNUSED)
+        counts[used["piece"].to_numpy()] = used["n"].to_numpy()
+        pieces.scores = np.log(counts[pieces.ids] / counts.sum())
+    return pieces.scores
+
+
+def encode_pieces(docs: DataFrame, model: str, scores: np.ndarray | None = None) -> DataFrame:
+    """doc_id, n_tokens, ids and the text decoded from them, for each row of ``docs``; by the model's scores if none are given."""
+    pieces = PieceModel(model)
+    pieces.scores = pieces.scores if scores is None else scores
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
@@ -191,4 +238,5 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Every document's piece ids, and the text that they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(read_table(spark, root, "documents"), model)
+    docs = read_table(spark, root, "documents")
+    return encode_pieces(docs, model, piece_scores(docs, model))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from outletlens.llm.chunks import ChunkIds
-from outletlens.llm.pieces import PieceModel, encode_pieces, words_of
+from outletlens.llm.pieces import PieceModel, document_pieces, encode_pieces, words_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["", " ", "a", "The cat  sat on the mat. ", "  two", "naïve café 한글 \U0001f600", "▁ literal ▁mark", "tab\tnew\nline", "x" * 5000, "a\x00b", "¿Qué?   "]
@@ -65,3 +65,11 @@ def test_a_full_memory_of_chunks_changes_nothing(pieces, monkeypatch):
         ids, lengths = lookup([words_of(t) for t in TEXTS])
         assert ids.tolist() == [i for t in TEXTS for i in _encode(pieces, t)]
         assert lengths.sum() == len(ids)
+
+
+def test_frequent_words_stay_whole(spark, pieces, tmp_path):
+    texts = ["the language of the people", "people and the language", "", None, "the  end \U0001f600"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = {r.doc_id: r for r in document_pieces(spark, str(tmp_path), MODEL).collect()}
+    assert [pieces.texts[i] for i in out[0].ids] == [b" the", b" language", b" of", b" the", b" people"]
+    assert [out[i].decoded for i in range(5)] == texts
