@@ -5,9 +5,10 @@ independent: each outlet's rows and edits are folded together, edit by edit, in
 ``edit_id``. How the log is cut into batches therefore doesn't change the result. A patch that gives
 a row another code ends its step; what follows sees the row under the new code.
 
-Directory versions are numbered by the last edit they include, counted from the version that the
-replay started from. A restarted replay continues after that edit, whether it was stopped or the log
-has grown since.
+Each new directory version keeps the edits it added beside it. A restarted replay applies those edits
+that no finished version has, whether it was stopped or the log has grown since. An edit that arrives
+after later ones were applied still takes its place in the order: the directory is then built again
+from the version that the replay started from.
 """
 
 from __future__ import annotations
@@ -99,6 +100,16 @@ def _versions(path: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_dir(path) if n.startswith("version=") and path_exists(f"{path}/{n}/_SUCCESS"))
 
 
+def _applied(spark: SparkSession, target: str) -> DataFrame | None:
+    """The edits that the finished versions at ``target`` hold."""
+    done = _versions(target)
+    return spark.read.parquet(*[f"{target}_edits/version={v}" for v in done]) if done else None
+
+
+def _pending(edits: DataFrame, applied: DataFrame | None) -> DataFrame:
+    return edits if applied is None else edits.join(applied.select("edit_id"), "edit_id", "left_anti").select(*edits.columns)
+
+
 def apply_edits(spark: SparkSession, edits: DataFrame, base: DataFrame, target: str) -> DataFrame:
     """Apply those of ``edits`` that the directory at ``target`` lacks, as its next version; returns the newest version.
 
@@ -109,12 +120,19 @@ def apply_edits(spark: SparkSession, edits: DataFrame, base: DataFrame, target:
     if not path_exists(f"{start_path}/_SUCCESS"):
         base.agg(F.max("version").alias("version")).coalesce(1).write.mode("overwrite").parquet(start_path)
     start = int(spark.read.parquet(start_path).first()[0])
-    done = _versions(target)
-    applied = done[-1] - start if done else 0
-    current = read_version(spark, target, done[-1]) if done else base.filter(F.col("version") == start)
-    edits = edits.filter(F.col("edit_id") > applied)
-    last = edits.agg(F.max("edit_id")).first()[0]
-    return current if last is None else write_version(apply_edit_batch(current, edits), target, start + last, replace=True)
+    done, applied = _versions(target), _applied(spark, target)
+    first = base.filter(F.col("version") == start)
+    current = read_version(spark, target, done[-1]) if done else first
+    version = (done[-1] if done else start) + 1
+    edits_path = f"{target}_edits/version={version}"
+    _pending(edits, applied).write.mode("overwrite").parquet(edits_path)  # its version isn't finished yet
+    fresh = spark.read.schema(edits.schema).parquet(edits_path)
+    earliest = fresh.agg(F.min("edit_id")).first()[0]
+    if earliest is None:
+        return current
+    if applied is not None and earliest < applied.agg(F.max("edit_id")).first()[0]:
+        current, fresh = first, fresh.unionByName(applied)
+    return write_version(apply_edit_batch(current, fresh), target, version, replace=True)
 
 
 def replay_edit_log(
@@ -130,9 +148,8 @@ def replay_edit_log(
     ops.require_rows(base, "directory")
     edits = read_table(spark, root, "directory_edits")
     current = apply_edits(spark, edits.limit(0), base, target)
-    done = _versions(target)
-    applied = done[-1] - int(spark.read.parquet(f"{target}_start").first()[0]) if done else 0
-    numbered = assign_positions(edits.filter(F.col("edit_id") > applied).select("edit_id").distinct(), [F.col("edit_id")], name="n", start=0)
+    pending = _pending(edits, _applied(spark, target)).select("edit_id").distinct()
+    numbered = assign_positions(pending, [F.col("edit_id")], name="n", start=0)
     ends = [r[0] for r in numbered.groupBy(F.floor(F.col("n") / batch_edits).alias("batch")).agg(F.max("edit_id").alias("last")).orderBy("batch").select("last").collect()]
     for last in ends[:max_batches]:
         current = apply_edits(spark, edits.filter(F.col("edit_id") <= last), base, target)

@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def path_exists(path: str) -> bool:
     return store.exists(target)
 
 
+def claim(path: str) -> bool:
+    """Create an empty file; False if it was there already, also when several processes ask at once."""
+    store, target = _hadoop(path)
+    try:
+        return store.createNewFile(target)
+    except Py4JJavaError as exc:  # some stores raise instead
+        if store.exists(target):
+            return False
+        raise exc
+
+
 def list_dir(path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     store, target = _hadoop(path)

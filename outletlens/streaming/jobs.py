@@ -249,8 +249,8 @@ def run_directory_edit_apply(
 ) -> None:
     """Apply each micro-batch of edits to the directory and write the result as a new version.
 
-    Versions are numbered by their last edit, so a batch that is replayed after a stop adds only what
-    the directory lacks. ``base`` is the directory the stream starts from; its version is kept with the
+    Each version keeps the edits it added, so a batch that is replayed after a stop adds only what the
+    directory lacks, and late edits take their place in the order. ``base`` is the directory the stream starts from; its version is kept with the
     table, so a restart with a newer base goes on from the same one.
     """
     from outletlens.plans.edit_log import apply_edits

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from outletlens.plans.edit_log import apply_edit_batch, replay_edit_log
+from outletlens.plans.edit_log import apply_edit_batch, apply_edits, replay_edit_log
 from outletlens.sources.tables import DIRECTORY_COLUMNS, current_rows, read_table
 
 EDITS = "edit_id long, action string, outlet_code string, center string, outlet_name string, emp_id string, emp_name string, branch string, address string, field string, value string"
@@ -45,6 +45,18 @@ def test_batches_and_stops_change_nothing(spark, data_dir, whole):
     assert sorted(map(str, replay_edit_log(spark, root, target=target).collect())) == whole
 
 
+def test_late_edits_take_their_place(spark, tmp_path):
+    rows = [(1, 7, "A1", "old", "B", "C", "", "", ""), (2, 7, "B2", "other", "B", "C", "", "", "")]
+    base = spark.createDataFrame(rows, "row_seq long, version long, " + ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS))
+    arrivals = [[_edit(1, "upsert", "N", "new"), _edit(5, "patch", "A1", field="outlet_name", value="fifth")],
+                [_edit(3, "patch", "A1", field="outlet_name", value="third"), _edit(4, "patch", "B2", field="outlet_name", value="fourth")], [_edit(2, "delete", "N")]]
+    wanted = [["fifth", "other", "new"], ["fifth", "fourth", "new"], ["fifth", "fourth"]]
+    for edits, want in zip(arrivals, wanted, strict=True):
+        for _ in range(2):  # an arrival that is repeated after a stop changes nothing
+            got = apply_edits(spark, spark.createDataFrame(edits, EDITS), base, f"{tmp_path}/d")
+        assert [r.outlet_name for r in got.orderBy("row_seq").collect()] == want
+
+
 def test_edits_after_a_finished_replay_are_applied(spark, data_dir, tmp_path, whole):
     root = os.path.join(data_dir, "sf0.001")
     current_rows(read_table(spark, root, "outlet_directory")).write.parquet(f"{tmp_path}/outlet_directory.parquet")
