@@ -12,6 +12,7 @@ import os
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -89,17 +90,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base_dir(spark)}/outletlens/{job}/{uuid.uuid4().hex}"
 
 
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def scratch_table(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
     Cuts the lineage: a lost executor costs no recomputation of what came before, and every reader sees
-    the same rows. The files are this run's own and go when the Spark application ends.
+    the same rows. The files are this run's own and go when the Spark application ends, or with :func:`discard`.
     """
     path = f"{run_dir(df.sparkSession, job)}/rows"
     df.write.parquet(path)
     store, target = _hadoop(path)
     store.deleteOnExit(target)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`scratch_table` returned; nothing may read it or what is made of it later."""
+    store, target = _hadoop(_scratch_paths.pop(table))
+    store.delete(target, True)
 
 
 def write_version(df: DataFrame, path: str, version: int, uploaded_at: bool = True, replace: bool = False) -> DataFrame:
