@@ -1,9 +1,9 @@
 """Quality rules: lines that a host repeats across its documents go, and so do documents left without much else.
 
 Lines are compared in lower case with single spaces, by hash. A line is boilerplate when it stands in more than
-``most`` different texts of one host (the column ``source``). Near duplicates count as one text here, so that the
-lines of a text with many copies aren't taken for boilerplate; they are searched among the texts with widely
-shared lines only. A document fails when more than half of its words stand in boilerplate lines, when it has too
+``most`` different texts of one host (the column ``source``). Texts that have the same widely shared lines and less than
+a tenth of other words count as one here, so that the lines of a text with many copies aren't taken for boilerplate.
+A document fails when more than half of its words stand in boilerplate lines, when it has too
 few words, or when its words mostly repeat themselves.
 
 Null and empty texts have no words and fail. Documents without a source form one host. Repeated rows are judged
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from outletlens.llm.chunks import portions
-from outletlens.llm.near_duplicates import near_duplicates
 from outletlens.llm.shingles import runs, word_hashes
 from outletlens.sources.tables import read_table
 from outletlens.sources.warehouse import scratch_table
@@ -82,27 +81,25 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs.doc_id, docs.source, docs.text)
 
 
-def _boilerplate(docs: DataFrame, lines: DataFrame, most: int) -> DataFrame:
+def _boilerplate(lines: DataFrame, most: int) -> DataFrame:
     """The places (host and line) that more than ``most`` different texts share."""
-    texts = lines.select("place", "text_key").distinct()
+    texts = lines.dropDuplicates(["place", "text_key"])
     often = texts.groupBy("place").count().filter(F.col("count") > most).select("place")
-    shared = scratch_table(texts.join(often, "place"), "quality_shared_lines")
-    if shared.isEmpty():
-        return shared.select("place")
-    having = shared.select(F.col("text_key").alias("doc_id")).distinct()
-    found = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text").join(having, "doc_id", "left_semi"))
-    groups = found.select(F.col("doc_id").alias("text_key"), F.coalesce("group", "doc_id").alias("group")).distinct()
-    different = shared.join(groups, "text_key").select("place", "group").distinct().groupBy("place").count()
-    return different.filter(F.col("count") > most).select("place")
+    shared = texts.join(often, "place").select("place", "host", "text_key", "n_words", "words")
+    # A text with little but widely shared lines counts as one with all that have the same of these lines.
+    kinds = shared.groupBy("host", "text_key").agg((10 * (F.max("n_words") - F.sum("words")) < F.max("n_words")).alias("little_else"), F.sum(F.col("place") % (1 << 40)).alias("all_lines"))
+    kinds = kinds.select(F.col("host").alias("at"), F.col("text_key").alias("of"), F.when(F.col("little_else"), F.col("all_lines")).otherwise(F.col("text_key")).alias("kind"))
+    counted = shared.join(kinds, F.col("host").eqNullSafe(F.col("at")) & (F.col("text_key") == F.col("of"))).select("place", "kind").distinct().groupBy("place").count()
+    return counted.filter(F.col("count") > most).select("place")
 
 
 def judge(docs: DataFrame, most: int = MOST_TEXTS) -> DataFrame:
     """The measures and the verdict for each row of ``docs``, with the boilerplate lines it has (``boilerplate``)."""
     read = docs.select(row_key(docs).alias("row"), docs.doc_id.cast("long").alias("doc_id"), docs.source.cast("string").alias("host"), F.xxhash64(docs.text).alias("text_key"), docs.text.cast("binary").alias("text"))
     rows = scratch_table(read.mapInArrow(_measures, _MEASURES), "quality_measures")
-    lines = rows.select("row", "text_key", F.explode("lines").alias("of"), "host").select(
-        "row", "text_key", F.xxhash64("host", "of.line").alias("place"), "of.line", "of.words")
-    common = scratch_table(_boilerplate(docs, lines, most), "quality_boilerplate")
+    lines = rows.select("row", "text_key", "n_words", F.explode("lines").alias("of"), "host").select(
+        "row", "text_key", "host", "n_words", F.xxhash64("host", "of.line").alias("place"), "of.line", "of.words")
+    common = scratch_table(_boilerplate(lines, most), "quality_boilerplate")
     found = lines.join(common, "place").groupBy("row", "line").agg(F.max("words").alias("words"))
     found = found.groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

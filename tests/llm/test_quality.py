@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from outletlens.llm.quality import filter_documents, judge
-from outletlens.llm.shingles import runs, word_hashes
+from outletlens.llm.shingles import _powers, runs, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -36,6 +36,14 @@ def test_hashes_are_equal_where_words_are(texts):
     assert have.tolist() == [max(0, len(w) - 1) for w in words]
 
 
+def test_long_texts_are_hashed_block_by_block(monkeypatch):
+    texts = [b"one two  three " * 50, b"", b"x" * 300 + b" one", b"  two"]
+    whole = word_hashes(texts)
+    monkeypatch.setattr("outletlens.llm.shingles._BLOCK", 40)
+    monkeypatch.setattr("outletlens.llm.shingles._block_powers", lambda: _powers(80))
+    assert all((a == b).all() for a, b in zip(word_hashes(texts), whole, strict=True))
+
+
 def _documents():
     draw = random.Random(4)
     text = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
