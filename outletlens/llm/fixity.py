@@ -11,7 +11,7 @@ record that one replica lacks is reported as missing there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.sources.warehouse import scratch_table
@@ -20,13 +20,14 @@ RANGE_BITS = 20  # a lowest range covers 2**20 bytes of a file
 FAN_BITS = 4
 
 
+def record_digest(record: Column) -> Column:
+    """The hash of a record's bytes. Records are hashed where they are read, so that only hashes move between tasks."""
+    return F.coalesce(F.sha2(record.cast("binary"), 256), F.lit("none"))
+
+
 def hash_records(records: DataFrame) -> DataFrame:
-    """file, offset, size and digest of each record."""
-    return scratch_table(
-        records.select(
-            F.coalesce("file", F.lit("")).alias("file"), F.coalesce("offset", F.lit(-1)).cast("long").alias("offset"),
-            F.octet_length("record").alias("size"), F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("none")).alias("digest")),
-        "fixity_records")
+    """file, offset and digest of each record."""
+    return records.select("file", "offset", record_digest(F.col("record")).alias("digest"))
 
 
 def tree_levels(hashed: DataFrame, levels: int) -> list[DataFrame]:
@@ -48,7 +49,13 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str], digest: str =
 
 def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each record that differs: file, offset, state (changed, missing_left, missing_right) and the hashes on both sides."""
-    sides = [hash_records(left), hash_records(right)]
+    return compare_hashes(hash_records(left), hash_records(right))
+
+
+def compare_hashes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """:func:`compare_replicas` for records that are hashed already (file, offset and digest)."""
+    place = [F.coalesce("file", F.lit("")).alias("file"), F.coalesce("offset", F.lit(-1)).cast("long").alias("offset")]
+    sides = [scratch_table(side.select(*place, "digest"), "fixity_records") for side in (left, right)]
     last = max(side.agg(F.max("offset")).first()[0] or 0 for side in sides)
     levels = 1 + -(-max(0, last.bit_length() - RANGE_BITS) // FAN_BITS)
     trees = [tree_levels(side, levels) for side in sides]
