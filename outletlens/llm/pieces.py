@@ -224,7 +224,8 @@ def encode_pieces(docs: DataFrame, model: str, scores: np.ndarray | None = None)
             texts = batch.column(1).to_pylist()
             for some in portions(texts):
                 part = texts[some]
-                ids, lengths = pieces.lookup([] if text is None else words_of(text) for text in part)
+                words = [[] if text is None else words_of(text) for text in part]
+                ids, lengths = pieces.lookup(pa.array((word for own in words for word in own), pa.string()), np.array([len(own) for own in words]))
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 none = np.array([text is None for text in part])
                 back = [None if empty else pieces.decode(ids[a:b].tolist()) for a, b, empty in zip(ends, ends[1:], none, strict=False)]

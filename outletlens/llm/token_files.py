@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,16 +47,29 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        special = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special and not (token.lstrip or token.rstrip or token.single_word)}
+        if not special:
+            raise ValueError(f"{path} has no special token to put between words")
+        self.mark = next((content, i) for i, content in special.items())
         self.lookup = ChunkIds(self._encode)
 
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.fromiter((i for one in found for i in one), np.int32), np.array([len(one) for one in found], np.int64)
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        return self.lookup((text or "").replace("\n", " ").split(" ") for text in texts)
+        """Many chunks go to the tokenizer as one text, with a special token between them to tell their ids apart."""
+        mark, mark_id = self.mark
+        own = [i for i, chunk in enumerate(chunks) if mark in chunk]  # these hold the special token themselves
+        texts = [mark.join("" if mark in chunk else chunk for chunk in chunks[i : i + 100]) + mark for i in range(0, len(chunks), 100)]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark_id)
+        parts, lengths = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        for i in own:
+            found = self.tokenizer.encode(chunks[i], add_special_tokens=False).ids
+            parts, lengths[i] = np.insert(parts, lengths[:i].sum(), found), len(found)
+        return parts, lengths
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        return self.lookup(words.flatten(), pc.list_value_length(words).to_numpy())
 
 
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> np.ndarray:
@@ -76,9 +90,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             idx_to.write(np.zeros(1, "<i8").tobytes())
             for batch in batches:
                 doc_to.write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                texts = batch.column(1).to_pylist()
-                for some in portions(texts):
-                    ids, lengths = encode(texts[some])
+                for some in portions(pc.binary_length(batch.column(1)).fill_null(0).to_numpy()):
+                    ids, lengths = encode(batch.column(1)[some])
                     ids_to.write(_with_end(ids, lengths, end_id).astype(f"<u{encode.width}").tobytes())
                     idx_to.write((tokens + np.cumsum(lengths + 1)).astype("<i8").tobytes())
                     docs, tokens = docs + len(lengths), tokens + int(lengths.sum()) + len(lengths)

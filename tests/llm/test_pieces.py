@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,7 +64,7 @@ def test_a_full_memory_of_chunks_changes_nothing(pieces, monkeypatch):
     monkeypatch.setattr("outletlens.llm.chunks.KEPT_CHUNKS", 3)
     lookup = ChunkIds(pieces.encode_words)
     for _ in range(3):
-        ids, lengths = lookup([words_of(t) for t in TEXTS])
+        ids, lengths = lookup(pa.array([word for t in TEXTS for word in words_of(t)]), np.array([len(words_of(t)) for t in TEXTS]))
         assert ids.tolist() == [i for t in TEXTS for i in _encode(pieces, t)]
         assert lengths.sum() == len(ids)
 
