@@ -5,7 +5,8 @@ of widespread passages last, an order that is the same for all documents. Two do
 one run among the first quarter of each, and at least ``1 + more`` if both look at ``more`` further runs. So:
 
 1. Documents with equal sets of runs become one node.
-2. Each node lists its prefix, lengthened. Runs in one node only are dropped, which leaves a small table.
+2. Each node lists its prefix, lengthened. Runs in one node only are dropped, most of them before they are sent to
+   other tasks, which leaves a small table.
 3. A node whose runs lead to few candidates keeps the short prefix and needs one match. One with costly runs
    keeps the lengthened prefix and needs as many more matches. As more are needed than it has very common runs,
    these can't decide alone and are left out: a passage in a million documents makes no candidates. A node with
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from outletlens.llm.chunks import portions, spread
 from outletlens.llm.shingles import mixed, runs, word_hashes
 from outletlens.sources.tables import read_table
-from outletlens.sources.warehouse import scratch_table
+from outletlens.sources.warehouse import discard, scratch_table
 
 WIDTH, PERCENT = 5, 75
 FEW_CANDIDATES = 40  # a node with more of them, counted by run, lengthens its prefix
@@ -41,6 +42,7 @@ COMMON = 40  # nodes that share a very common run
 MOST_WIDESPREAD = 2_000_000  # runs that all tasks are told to put last
 ROUNDS = 3  # at most, of checks against few nodes; what they miss is compared in full
 ORDERS = 5  # nodes that come first in so many orders are checked in each round
+_MET_BITS, _UNUSED_BITS = 26, 24
 SAMPLED = 8  # one run in so many is used for these checks
 
 
@@ -82,12 +84,12 @@ def _widespread_runs(sets: DataFrame, nodes: DataFrame) -> np.ndarray:
     return np.sort(often.select("run").toArrow()["run"].to_numpy())
 
 
-def _prefixes(sets: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """at, n and the lengthened prefix of each set of runs."""
-    shared = sets.sparkSession.sparkContext.broadcast(widespread)
+def _prefixes(sets: DataFrame, widespread: np.ndarray, met: np.ndarray | None = None) -> DataFrame:
+    """node, n, place and run for the lengthened prefix of each set; with ``met`` only runs whose bit is set there."""
+    shared = sets.sparkSession.sparkContext.broadcast((np.append(widespread, np.iinfo(np.int64).max), met))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.append(shared.value, np.iinfo(np.int64).max)
+        last, met = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
@@ -95,21 +97,37 @@ def _prefixes(sets: DataFrame, widespread: np.ndarray) -> DataFrame:
                 late = last[np.searchsorted(last, found)] == found
                 ordered = found[np.argsort(2 * np.repeat(np.arange(len(n)), n) + late, kind="stable")]
                 size = np.minimum(n + 1 + n * PERCENT // -100 + n // 12, n)
-                ends = pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), some.column(1), pa.ListArray.from_arrays(ends, pa.array(ordered[spread(np.cumsum(n) - n, size)]))], names=["at", "n", "runs"])
+                runs, row, place = ordered[spread(np.cumsum(n) - n, size)], np.repeat(np.arange(len(n)), size), spread(np.zeros(len(n), np.int64), size)
+                if met is not None:
+                    bit = runs >> _UNUSED_BITS & (1 << _MET_BITS) - 1
+                    kept = np.flatnonzero(met[bit >> 6] >> (bit & 63) & 1)
+                    runs, row, place = runs[kept], row[kept], place[kept]
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row)), pa.array(n[row].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(runs)], names=["node", "n", "place", "run"])
 
-    return sets.select("at", "n", "runs").mapInArrow(cut, "at long, n long, runs array<long>")
+    return sets.select("at", "n", "runs").mapInArrow(cut, "node long, n int, place int, run long")
+
+
+def _met_runs(prefixes: DataFrame) -> np.ndarray:
+    """A bit for each run that two prefixes have, and for some others: of fixed size, so that it holds back less the more runs there are."""
+    often = prefixes.groupBy(F.shiftright("run", _UNUSED_BITS).alias("part")).count().filter("count > 1")
+    bit = often.select(F.col("part").bitwiseAND((1 << _MET_BITS) - 1).alias("bit"))
+    words = bit.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
+    met = np.zeros(1 << _MET_BITS - 6, np.int64)
+    met[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return met
 
 
 def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """run, node and what a match of the node needs: the runs of each chosen prefix that other nodes have too."""
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    prefixes = _prefixes(sets, _widespread_runs(sets, nodes))
-    listed = prefixes.join(nodes, F.col("at") == F.col("node"), "left_semi")
-    listed = listed.select(F.col("at").alias("node"), "n", F.posexplode("runs").alias("place", "run")).withColumn("late", F.col("place") >= short)
-    often = listed.groupBy("run").agg(F.count("*").alias("nodes"), F.min("n").alias("least")).filter("nodes > 1")
-    shared = scratch_table(listed.join(often, "run"), "near_duplicates_shared")
+    widespread = _widespread_runs(sets, nodes)
+    listed = _prefixes(sets, widespread, _met_runs(_prefixes(sets, widespread)))  # most runs are one text's own and stay where they are
+    often = lambda rows: rows.groupBy("run").agg(F.count("*").alias("nodes"), F.min("n").alias("least")).filter("nodes > 1")
+    # Rows with equal sets are still apart here: few runs are left when these are looked up.
+    found = scratch_table(listed.join(often(listed).select("run"), "run"), "near_duplicates_found")
+    found_of_nodes = found.join(nodes.select("node"), "node", "left_semi")
+    shared = scratch_table(found_of_nodes.join(often(found_of_nodes), "run").withColumn("late", F.col("place") >= short), "near_duplicates_shared")
+    discard(found)
     cost = F.sum(F.when(~F.col("late"), F.col("nodes") - 1))
     common = F.count(F.when(F.col("nodes") > COMMON, 1))
     # A partner's size is at least that of the smallest node with the run, so one match lies in a still shorter prefix.
@@ -123,10 +141,12 @@ def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     costs = costs.select(
         "node", "first", long.alias("long"), dense.alias("dense"), F.when(long & ~dense, F.col("common")).otherwise(0).alias("common"),
         F.when(long & ~dense, 1 + more).otherwise(1).alias("need"))
-    return scratch_table(
+    chosen = scratch_table(
         shared.join(costs, "node").filter("long or not late")
         .select("run", "node", "n", "place", "least", "first", "need", "common", "dense", (F.col("nodes") > COMMON).alias("is_common")),
         "near_duplicates_runs")
+    discard(shared)
+    return chosen
 
 
 def _least_common(a: str, b: str) -> Column:
@@ -208,27 +228,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = _shared_runs(sets, nodes)
     groups = scratch_table(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
     candidates = scratch_table(sets.select("at", "runs").join(groups, F.col("at") == F.col("node"), "left_semi"), "near_duplicates_candidates")
+    rows = scratch_table(sets.drop("at", "runs"), "near_duplicates_rows")
+    discard(sets)  # the largest table; only candidates are compared
     for turn in range(ROUNDS):
         links = scratch_table(_links(_first_checks(shared, groups, turn), candidates), "near_duplicates_links")
         if links.isEmpty():
             break
         groups = merge_groups(groups, links)
     groups = merge_groups(groups, _links(_remaining_pairs(shared, groups), candidates))
+    discard(shared)
+    discard(candidates)
     groups = nodes.join(groups, "node", "left").select("set", F.coalesce("group", "node").alias("group"))
-    named = sets.select("row.row", "row.doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(groups, "set", "left")
+    named = rows.select("row.row", "row.doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(groups, "set", "left")
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id")).filter("group is not null")
     alone = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return named.join(smallest, "group", "left").select("row", "doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"), "group")
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest id."""
+    """``docs`` with one document of each group of near duplicates: that with the smallest id. Rows equal in id and text stay once."""
     found = scratch_table(near_duplicates(docs), "near_duplicates")
     extra = found.filter("group is not null").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("kept"))
     kept = extra.select(F.col("kept").alias("at")).union(found.filter("group is null").select("row")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(docs.doc_id, docs.text).alias("row"))
-    rows = rows.join(kept, F.col("row") == F.col("at"), "left_semi")
-    return rows.select("doc.*")
+    return rows.join(kept, F.col("row") == F.col("at"), "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_components(spark, monkeypatch, seed, common, rounds):
 
 
 def test_one_of_each_group_stays(spark):
-    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "other words"), (4, None), (5, ""), (None, "a b c d e f g")]
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "a b c d e f g"), (3, "other words"), (3, "other words"), (4, None), (5, ""), (None, "a b c d e f g")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
     kept = nd.keep_one_each(docs)
     assert kept.columns == docs.columns
