@@ -90,6 +90,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base_dir(spark)}/outletlens/{job}/{uuid.uuid4().hex}"
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -99,11 +101,17 @@ def scratch_table(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: a lost executor costs no recomputation of what came before, and every reader sees
     the same rows. The files are this run's own and go when the Spark application ends, or with :func:`discard`.
     """
-    path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")  # once the table is there, its shuffle files only take up disk
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     store, target = _hadoop(path)
     store.deleteOnExit(target)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
     _scratch_paths[table] = path
     return table
 
