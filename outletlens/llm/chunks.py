@@ -22,11 +22,11 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class ChunkIds:
-    """Encodes chunks; remembers the first ``KEPT_CHUNKS`` chunks it meets, which bounds its memory."""
+    """Encodes chunks; remembers the first chunks it meets, ``most`` of them, which bounds its memory."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = KEPT_CHUNKS):
         """``encode`` returns the ids of all chunks in a row, and how many each has."""
-        self.encode, self.places = encode, {}
+        self.encode, self.most, self.places = encode, most, {}
         self.ids, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64)  # of all remembered chunks, in a row
 
     def __call__(self, chunks: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ class ChunkIds:
         lengths = self.lengths[at]
         out = self.ids[spread((np.cumsum(self.lengths) - self.lengths)[at], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-        if len(places) > KEPT_CHUNKS:
+        if len(places) > self.most:
             for chunk in fresh:
                 del places[chunk]
             self.ids, self.lengths = self.ids[: kept[1]], self.lengths[: kept[0]]

@@ -65,7 +65,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() << 33  # a number for each row, kept with it
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for some in portions(texts, 1_000_000):
+        for some in portions(texts, 500_000):
             sets = sets_of_runs([text or b"" for text in texts[some]])
             hashes = [int(mixed(mixed(s.view(np.uint64)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
             sizes = np.array([len(s) for s in sets])
@@ -160,7 +160,8 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     of = lambda name: sets.select(F.col("at").alias(name), F.col("runs").alias(f"runs_{name}"))
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     enough = 100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both)
-    return pairs.join(of("b"), "b").join(of("a"), "a").filter(enough).select("a", "b")
+    asked = scratch_table(pairs, "near_duplicates_pairs")  # frees what led to them before whole sets are sent
+    return asked.join(of("b"), "b").join(of("a"), "a").filter(enough).select("a", "b")
 
 
 def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ class PieceModel:
         self.ids = np.array([i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))], np.int32)
         self.scores = np.array([model.get_score(int(i)) for i in self.ids])
         self.trie = DoubleArray([model.id_to_piece(int(i)).encode() for i in self.ids])
-        self.lookup = ChunkIds(self.encode_words)  # a worker keeps it from task to task
+        self.lookup = ChunkIds(self.encode_words, 200_000)  # a worker keeps it from task to task
         if any(MARK in model.id_to_piece(int(i)).lstrip(MARK) for i in self.ids):
             raise ValueError(f"{path} has pieces that go beyond a word; texts can't be encoded word by word")
 

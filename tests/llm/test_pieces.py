@@ -60,9 +60,8 @@ def test_rows_keep_their_order_and_nulls(spark, pieces):
     assert encode_pieces(spark.createDataFrame([], "doc_id long, text string"), MODEL).count() == 0
 
 
-def test_a_full_memory_of_chunks_changes_nothing(pieces, monkeypatch):
-    monkeypatch.setattr("outletlens.llm.chunks.KEPT_CHUNKS", 3)
-    lookup = ChunkIds(pieces.encode_words)
+def test_a_full_memory_of_chunks_changes_nothing(pieces):
+    lookup = ChunkIds(pieces.encode_words, 3)
     for _ in range(3):
         ids, lengths = lookup(pa.array([word for t in TEXTS for word in words_of(t)]), np.array([len(words_of(t)) for t in TEXTS]))
         assert ids.tolist() == [i for t in TEXTS for i in _encode(pieces, t)]
