@@ -44,6 +44,7 @@ ROUNDS = 3  # at most, of checks against few nodes; what they miss is compared i
 ORDERS = 5  # nodes that come first in so many orders are checked in each round
 _MET_BITS, _UNUSED_BITS = 26, 24
 SAMPLED = 8  # one run in so many is used for these checks
+SLICES = 4  # of all hashes, told by their first two bits: whole sets are compared slice by slice
 
 
 def sets_of_runs(texts: list[bytes]) -> list[np.ndarray]:
@@ -155,13 +156,41 @@ def _least_common(a: str, b: str) -> Column:
     return F.ceil((F.col(a) + smaller) * PERCENT / (100 + PERCENT))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node, n, and for each slice of all possible hashes the runs that lie there and how many come after it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            some = batch.slice(start, 1000)
+            n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
+            row, slice_of = np.repeat(np.arange(len(n)), n), (found >> 62) + SLICES // 2
+            columns, left = [some.column(0), some.column(1)], n
+            for i in range(SLICES):
+                inside = slice_of == i
+                size = np.bincount(row[inside], minlength=len(n))
+                left = left - size
+                columns += [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(found[inside])), pa.array(left)]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *[f"{c}_{i}" for i in range(SLICES) for c in ("runs", "left")]])
+
+
+_SLICED = "node long, n long, " + ", ".join(f"runs_{i} array<long>, left_{i} long" for i in range(SLICES))
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
-    of = lambda name: sets.select(F.col("at").alias(name), F.col("runs").alias(f"runs_{name}"))
-    both = F.size(F.array_intersect("runs_a", "runs_b"))
-    enough = 100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both)
-    asked = scratch_table(pairs, "near_duplicates_pairs")  # frees what led to them before whole sets are sent
-    return asked.join(of("b"), "b").join(of("a"), "a").filter(enough).select("a", "b")
+    """Those of ``pairs`` (a, b) whose whole sets are similar enough.
+
+    ``sets`` has them in slices. One slice at a time is sent and compared, and a pair leaves once what is left of both sets
+    can't make up for the runs that they lack in common: most pairs that don't link do so after the first.
+    """
+    asked = scratch_table(pairs.select("a", "b", F.lit(0).alias("common")), "near_duplicates_pairs")  # frees what led to them
+    for i in range(SLICES):
+        of = lambda side: sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{name}_{side}") for c, name in (("n", "n"), (f"runs_{i}", "runs"), (f"left_{i}", "left"))])
+        common = F.col("common") + F.size(F.array_intersect("runs_a", "runs_b"))
+        most = F.col("so_far") + F.least("left_a", "left_b")
+        compared = asked.join(of("b"), "b").join(of("a"), "a").withColumn("so_far", common)
+        near = compared.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b")))
+        before, asked = asked, scratch_table(near.select("a", "b", F.col("so_far").alias("common")), "near_duplicates_pairs")
+        discard(before)
+    return asked.select("a", "b")
 
 
 def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -228,11 +257,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = scratch_table(sets.filter("n > 0").groupBy("set").agg(F.min("at").alias("node")), "near_duplicates_nodes")
     shared = _shared_runs(sets, nodes)
     groups = scratch_table(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
-    candidates = scratch_table(sets.select("at", "runs").join(groups, F.col("at") == F.col("node"), "left_semi"), "near_duplicates_candidates")
+    candidates = sets.select("at", "n", "runs").join(groups, F.col("at") == F.col("node"), "left_semi")
+    candidates = scratch_table(candidates.mapInArrow(_in_slices, _SLICED), "near_duplicates_candidates")
     rows = scratch_table(sets.drop("at", "runs"), "near_duplicates_rows")
     discard(sets)  # the largest table; only candidates are compared
     for turn in range(ROUNDS):
-        links = scratch_table(_links(_first_checks(shared, groups, turn), candidates), "near_duplicates_links")
+        links = _links(_first_checks(shared, groups, turn), candidates)
         if links.isEmpty():
             break
         groups = merge_groups(groups, links)
