@@ -2,8 +2,8 @@
 
 An edit only ever matches rows whose trimmed, upper-cased outlet code is its own, so outlets are
 independent: each outlet's rows and edits are folded together, edit by edit, in the order of
-``edit_id``. How the log is cut into batches therefore doesn't change the result. A patch that gives
-a row another code ends its step; what follows sees the row under the new code.
+``edit_id``. How the log is cut into batches therefore doesn't change the result. Outlets between which
+a patch moves a row, by giving it another code, are folded as one.
 
 Each new directory version keeps the edits it added beside it. A restarted replay applies those edits
 that no finished version has, whether it was stopped or the log has grown since. An edit that arrives
@@ -13,8 +13,6 @@ from the version that the replay started from.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,68 +27,98 @@ BATCH_EDITS = 100_000
 FILLED = ("outlet_name", "emp_id", "emp_name", "branch", "address")  # what an upsert changes in a row it finds
 
 
-def fold_outlet(rows: list[dict], edits: list[dict]) -> list[dict]:
-    """One outlet's rows after its edits.
+def _key(row: dict) -> str:
+    return (row["clean"]["outlet_code"] or "").upper()
+
+
+def apply_edit(rows: list[dict], edit: dict) -> list[dict]:
+    """An outlet's rows after one of its edits.
 
     Rows and edits have each column as stored and, under ``clean``, trimmed. ``place`` orders rows: prepended
     ones come first, the newest before the others, and appended ones last.
     """
-    for edit in edits:
-        own, trimmed = edit["clean"], {c: edit["clean"][c] or "" for c in DIRECTORY_COLUMNS}
-        match edit["action"]:
-            case "upsert":
-                found = [r for r in rows if r["clean"]["outlet_code"] == own["outlet_code"] and r["clean"]["center"] == own["center"] and None not in (own["outlet_code"], own["center"])]
-                for row in found:
-                    row |= {c: own[c] for c in FILLED} | {"clean": row["clean"] | {c: own[c] for c in FILLED}}
-                if not found:
-                    rows.append(own | {"clean": own, "place": (2, edit["edit_id"])})
-            case "replace":
-                found = [r for r in rows if r["outlet_code"] == trimmed["outlet_code"]]
-                for row in found:
-                    row |= trimmed | {"clean": trimmed}
-                if not found:
-                    rows.append(trimmed | {"clean": trimmed, "place": (2, edit["edit_id"])})
-            case "patch" if edit["field"] in DIRECTORY_COLUMNS and rows and own["outlet_code"] is not None:
-                row = min(rows, key=lambda r: r["place"])
+    own, trimmed = edit["clean"], {c: edit["clean"][c] or "" for c in DIRECTORY_COLUMNS}
+    match edit["action"]:
+        case "upsert":
+            found = [r for r in rows if r["clean"]["outlet_code"] == own["outlet_code"] and r["clean"]["center"] == own["center"] and None not in (own["outlet_code"], own["center"])]
+            for row in found:
+                row |= {c: own[c] for c in FILLED} | {"clean": row["clean"] | {c: own[c] for c in FILLED}}
+            if not found:
+                rows.append(own | {"clean": own, "place": (2, edit["edit_id"])})
+        case "replace":
+            found = [r for r in rows if r["outlet_code"] == trimmed["outlet_code"]]
+            for row in found:
+                row |= trimmed | {"clean": trimmed}
+            if not found:
+                rows.append(trimmed | {"clean": trimmed, "place": (2, edit["edit_id"])})
+        case "patch" if edit["field"] in DIRECTORY_COLUMNS and own["outlet_code"] is not None:
+            row = min((r for r in rows if _key(r) == _key(edit)), key=lambda r: r["place"], default=None)
+            if row is not None:
                 row["clean"] = row["clean"] | {edit["field"]: edit["value"]}
                 row |= row["clean"]
-            case "prepend":
-                rows.append({c: edit[c] or "" for c in DIRECTORY_COLUMNS} | {"clean": trimmed, "place": (0, -edit["edit_id"])})
-            case "delete" if edit["outlet_code"] is not None:
-                rows = [r for r in rows if (r["outlet_code"] or "").lower() != edit["outlet_code"].lower()]
+        case "prepend":
+            rows.append({c: edit[c] or "" for c in DIRECTORY_COLUMNS} | {"clean": trimmed, "place": (0, -edit["edit_id"])})
+        case "delete" if edit["outlet_code"] is not None:
+            rows = [r for r in rows if (r["outlet_code"] or "").lower() != edit["outlet_code"].lower()]
     return rows
 
 
-def _fold(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
+def rows_and_edits(directory: pd.DataFrame, edits: pd.DataFrame) -> tuple[list[dict], list[dict]]:
+    """One group of :func:`by_outlet` as :func:`apply_edit` takes it, both in their order."""
     rows = [r | {"place": (r["grp"], r["ord"])} for r in directory.astype(object).where(directory.notna(), None).to_dict("records")]
-    edits = edits.astype(object).where(edits.notna(), None).sort_values("edit_id").to_dict("records")
-    out = fold_outlet(sorted(rows, key=lambda r: r["place"]), edits)
-    return pd.DataFrame([(*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in out], columns=["grp", "ord", *DIRECTORY_COLUMNS])
+    return sorted(rows, key=lambda r: r["place"]), edits.astype(object).where(edits.notna(), None).sort_values("edit_id").to_dict("records")
+
+
+def _fold(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
+    rows, edits = rows_and_edits(directory, edits)
+    for edit in edits:
+        rows = apply_edit(rows, edit)
+    return pd.DataFrame([(*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in rows], columns=["grp", "ord", *DIRECTORY_COLUMNS])
 
 
 def _with_clean(df: DataFrame, *more: F.Column) -> DataFrame:
     return df.select(*more, *DIRECTORY_COLUMNS, F.struct(*[clean(c).alias(c) for c in DIRECTORY_COLUMNS]).alias("clean"), F.coalesce(code_key("outlet_code"), F.lit("")).alias("key"))
 
 
+def _moved_codes(edits: DataFrame) -> DataFrame | None:
+    """key and together: one name for all codes between which patches move rows. None if no patch does."""
+    moves = edits.filter("action = 'patch' and field = 'outlet_code'").select(code_key("outlet_code").alias("a"), code_key("value").alias("b")).filter("a != '' and b != '' and a != b")
+    edges = scratch_table(moves.union(moves.select("b", "a")).distinct(), "moved_codes")
+    if edges.isEmpty():
+        return None
+    names = edges.select(F.col("a").alias("key"), F.col("a").alias("together")).distinct()
+    while True:  # as often as the longest chain of moves has links
+        near = edges.join(names, F.col("b") == F.col("key")).groupBy("a").agg(F.min("together").alias("near"))
+        step = names.join(near, F.col("key") == F.col("a")).select("key", F.least("together", "near").alias("together"), (F.col("near") < F.col("together")).alias("changed"))
+        step = scratch_table(step, "moved_codes")
+        names = step.drop("changed")
+        if step.filter("changed").isEmpty():
+            return names
+
+
+def by_outlet(directory: DataFrame, edits: DataFrame, *more: F.Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows without edits, rows with edits, edits): the latter two with ``key``, the same for all that must be folded together.
+
+    ``more`` are further columns of the edits to keep. Rows without a code match no edit.
+    """
+    current = directory.select(F.lit(1).alias("grp"), F.col("row_seq").cast("bigint").alias("ord"), *DIRECTORY_COLUMNS)
+    edits = edits.dropDuplicates(["edit_id"])
+    rows = _with_clean(current, F.col("grp"), F.col("ord"))
+    some = _with_clean(edits, F.col("edit_id"), F.col("action"), F.col("field"), clean("value").alias("value"), *more)
+    moved = _moved_codes(edits)
+    if moved is not None:
+        rows, some = (df.join(moved, "key", "left").withColumn("key", F.coalesce("together", "key")).drop("together") for df in (rows, some))
+    touched = some.select("key").filter("key != ''").distinct()
+    return rows.join(touched, "key", "left_anti").select(*current.columns), rows.join(touched, "key", "left_semi"), some
+
+
 def apply_edit_batch(directory: DataFrame, edits: DataFrame) -> DataFrame:
     """The directory after the edits in arrival order, with ``row_seq`` = new 1-based row order.
 
-    Only outlets with edits are grouped; all other rows pass through. Rows without a code match no edit.
+    Only outlets with edits are grouped; all other rows pass through.
     """
-    edits = scratch_table(edits.dropDuplicates(["edit_id"]), "edit_batch")
-    moves = [r[0] for r in edits.filter("action = 'patch' and field = 'outlet_code'").select("edit_id").orderBy("edit_id").collect()]
-    current = directory.select(F.lit(1).alias("grp"), F.col("row_seq").cast("bigint").alias("ord"), *DIRECTORY_COLUMNS)
-    schema = current.schema
-    for after, last in pairwise([None, *moves, None]):
-        some = edits.filter((F.lit(after is None) | (F.col("edit_id") > after)) & (F.lit(last is None) | (F.col("edit_id") <= last)))
-        some = _with_clean(some, F.col("edit_id"), F.col("action"), F.col("field"), clean("value").alias("value"))
-        rows = _with_clean(current, F.col("grp"), F.col("ord"))
-        touched = some.select("key").filter("key != ''").distinct()
-        rest = rows.join(touched, "key", "left_anti").select(*schema.names)
-        edited = rows.join(touched, "key", "left_semi").groupBy("key").cogroup(some.groupBy("key")).applyInPandas(_fold, schema)
-        current = rest.unionByName(edited)
-        if last is not None:
-            current = scratch_table(current, "edit_step")
+    rest, rows, edits = by_outlet(directory, edits)
+    current = rest.unionByName(rows.groupBy("key").cogroup(edits.groupBy("key")).applyInPandas(_fold, rest.schema))
     order = [F.col("grp"), F.col("ord"), *[F.col(c).asc_nulls_first() for c in DIRECTORY_COLUMNS]]
     return assign_positions(current, order, name="row_seq").select("row_seq", *DIRECTORY_COLUMNS)
 
