@@ -15,7 +15,7 @@ from outletlens.sources.tables import COHORTS, DAY_COLUMNS, DIRECTORY, WIRELESS_
 from outletlens.sources.warehouse import run_dir
 
 
-def _rows_once(df: DataFrame, *columns: str) -> DataFrame:
+def rows_once(df: DataFrame, *columns: str) -> DataFrame:
     """The columns of every source row; rows that were loaded twice count once."""
     return df.select("version", "uploaded_at", "row_seq", "outlet_code", *columns).dropDuplicates(["version", "row_seq"]).withColumn("code_key", blank_to_null(F.upper("outlet_code")))
 
@@ -40,7 +40,7 @@ def owners_by_version(directory: DataFrame) -> DataFrame:
 
 def sales_credit(overview: DataFrame, directory: DataFrame) -> DataFrame:
     """Postpaid sales and outlets of each upload by the owner of that time (``then``) and by the owner of today (``now``)."""
-    sold = _rows_once(overview, "postpaid").groupBy("version", "code_key").agg(exact_sum(num("postpaid")).alias("postpaid"))
+    sold = rows_once(overview, "postpaid").groupBy("version", "code_key").agg(exact_sum(num("postpaid")).alias("postpaid"))
     uploads = lambda df: df.select("version", "uploaded_at").distinct()
     owners, newest = owners_by_version(directory), directory.agg(F.max("version")).scalar()
     then = owners.select(F.col("version").alias("as_of"), "code_key", F.col("emp_id").alias("then"))
@@ -85,7 +85,7 @@ def sales_series(overview: DataFrame) -> DataFrame:
     """
     own = F.trunc(F.add_months(F.to_date(F.to_utc_timestamp("uploaded_at", F.current_timezone())), -1), "month")
     columns = ["postpaid", "m1_wireless_m", "m2_wireless_m", "m3_wireless_m"]
-    rows = _rows_once(overview, *columns).filter("code_key is not null")
+    rows = rows_once(overview, *columns).filter("code_key is not null")
     sums = rows.groupBy("code_key", "version", own.alias("own")).agg(*[F.sum(num(c).cast("decimal(38,10)")).cast("double").alias(c) for c in columns])
     months = F.array(*[F.struct(F.add_months("own", -i).alias("month"), F.col(c).alias("units")) for i, c in enumerate(columns)])
     stated = sums.select("code_key", "version", F.inline(months)).filter("units is not null")
@@ -119,7 +119,7 @@ def month_mart(overview: DataFrame, models: DataFrame, partner: DataFrame, daily
         found = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
         return found.select(*keys, *[F.col(c) if c in aggregates else F.lit(None).cast(kind).alias(c) for c, kind in figures.items()])
 
-    known = lambda df, *columns: _rows_once(df, *columns).filter("code_key is not null")
+    known = lambda df, *columns: rows_once(df, *columns).filter("code_key is not null")
     sold = known(models, "total", "model").groupBy(*keys, clean("model").alias("model")).agg(exact_sum(num("total")).alias("units"))
     days = sum((F.coalesce(num(day).cast("decimal(28,10)"), F.lit(0)) for day in DAY_COLUMNS), F.lit(0))
     parts = [
