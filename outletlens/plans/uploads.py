@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.functions import exact_sum, num, ratio_percent
+from outletlens.functions import EXACT, exact_sum, num, ratio_percent
 from outletlens.sources.uploads import read_mixed
-from outletlens.sources.workbooks import read_cells
+from outletlens.sources.warehouse import scratch_table
+from outletlens.sources.workbooks import read_rows
 
 OVERVIEW_SUMS = ["postpaid", "port_in", "g5", "bundle", "bundle_base"]
 
@@ -32,16 +33,18 @@ def daily_units_by_date(spark: SparkSession, workbooks: DataFrame) -> DataFrame:
     the date as month/day. Cells that are no numbers count 0, and each branch has a row for every day of its sheet.
     """
     paths = [r[0] for r in workbooks.select("path").collect()]  # a reader needs them by name
+    branch = F.when(F.col("row_number") > 0, F.get(F.filter("cells", lambda cell: cell["header"] == "branch"), F.lit(0))["value"])
+    # A row without cells still shows its branch, as NULL.
+    cells = read_rows(spark, paths).select("file", "sheet", (F.col("row_number") == 0).alias("is_header"), branch.alias("branch"), F.inline_outer("cells"))
+    # The workbooks are read once: a sum for each file, branch and column is all that the rest needs.
+    sums = cells.groupBy("file", "sheet", "is_header", "branch", "header").agg(F.sum(num("value").cast(EXACT)).alias("units"))
     place = lambda column: F.regexp_replace(column, "^file:/+", "/")
-    cells = read_cells(spark, paths, layout=True).withColumn("sale_date", F.try_to_date("header", "yyyy-MM-dd"))
-    cells = cells.join(workbooks.select(place("path").alias("at"), "uploaded_at"), F.col("at") == place("file"))
-    headers = cells.filter("row_number = 0 and sale_date is not null")
-    days = headers.groupBy("uploaded_at", "sheet").agg(F.collect_set("sale_date").alias("days"))  # a row for each sheet
-    # The cells of a row meet again: its branch, and at most one number for each day.
-    units = F.collect_list(F.when(F.col("sale_date").isNotNull(), F.struct("sale_date", num("value"))))
-    branch = F.max(F.when(F.col("header") == "branch", F.col("value")))
-    rows = cells.filter("row_number > 0").groupBy("uploaded_at", "sheet", "file", "row_number").agg(branch.alias("branch"), F.map_from_entries(units).alias("units"))
-    sold = F.transform("days", lambda day: F.struct(day.alias("sale_date"), F.try_element_at("units", day).alias("sold")))
-    each = rows.join(days, ["uploaded_at", "sheet"]).select("uploaded_at", "sheet", "branch", F.inline(sold))
-    return each.groupBy("uploaded_at", "sheet", "branch", "sale_date").agg(exact_sum("sold").alias("units")).select(
+    sums = scratch_table(sums, "daily_units").withColumn("sale_date", F.try_to_date("header", "yyyy-MM-dd"))
+    sums = sums.join(workbooks.select(place("path").alias("at"), "uploaded_at"), F.col("at") == place("file"))
+    days = sums.filter("is_header and sale_date is not null").select("uploaded_at", "sheet", "sale_date").distinct()
+    branches = sums.filter("not is_header").select("uploaded_at", "sheet", "branch").distinct()
+    none = branches.join(days, ["uploaded_at", "sheet"]).select("uploaded_at", "sheet", "branch", "sale_date", F.lit(None).cast(EXACT).alias("units"))
+    sold = sums.filter("not is_header and sale_date is not null").select(*none.columns)
+    units = F.coalesce(F.sum("units"), F.lit(0).cast(EXACT)).cast("double").alias("units")
+    return none.unionByName(sold).groupBy("uploaded_at", "sheet", "branch", "sale_date").agg(units).select(
         "uploaded_at", "sheet", "branch", "sale_date", F.date_format("sale_date", "M/d").alias("day_header"), "units")
