@@ -9,18 +9,19 @@ from __future__ import annotations
 import datetime
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outletlens.functions import clean
 from outletlens.operators.ordering import assign_positions
-from outletlens.plans.edit_log import apply_edit, by_outlet, rows_and_edits
+from outletlens.plans.edit_log import PLACED, PLACED_TYPES, apply_edit, by_outlet, fold_outlets
 from outletlens.plans.outlet_history import owners_by_version
 from outletlens.sources.tables import DIRECTORY, DIRECTORY_COLUMNS, current_directory, current_rows, read_table
 from outletlens.sources.warehouse import run_dir, write_table
 
-PLACED = ["grp", "ord", *DIRECTORY_COLUMNS]
+_OWNER_CHANGE = pa.schema([("code_key", pa.string()), ("edit_id", pa.int64()), ("at", pa.int64()), ("emp_id", pa.string())])
+_DAY_CHANGE = pa.schema([("edit_date", pa.date32()), *PLACED, ("change", pa.int64())])
 _DAY = 86_400_000_000  # microseconds
 
 
@@ -34,15 +35,14 @@ def _owners(rows: list[dict]) -> dict[str, str]:
     return found
 
 
-def _owner_changes(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
-    rows, edits = rows_and_edits(directory, edits)
+def _owner_changes(rows: list[dict], edits: list[dict]) -> list[tuple]:
     before, out = _owners(rows), []
     for edit in edits:
         rows = apply_edit(rows, edit)
         now = _owners(rows)
         out += [(code, edit["edit_id"], edit["at"], now.get(code)) for code in before.keys() | now.keys() if before.get(code) != now.get(code)]
         before = now
-    return pd.DataFrame(out, columns=["code_key", "edit_id", "at", "emp_id"])
+    return out
 
 
 def owner_periods(directory: DataFrame, edits: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def owner_periods(directory: DataFrame, edits: DataFrame) -> DataFrame:
     states = owned.unionByName(owned.select("code_key", (F.col("upload") + 1).alias("upload"), F.lit(None).cast("string").alias("emp_id")))
     states = states.groupBy("code_key", "upload").agg(F.max("emp_id").alias("emp_id")).join(uploads, "upload")
     _, rows, some = by_outlet(current_rows(directory), edits, F.unix_micros("edited_at").alias("at"))
-    changes = rows.groupBy("key").cogroup(some.groupBy("key")).applyInPandas(_owner_changes, "code_key string, edit_id long, at long, emp_id string")
+    changes = fold_outlets(rows, some, _owner_changes, _OWNER_CHANGE, "code_key string, edit_id long, at long, emp_id string")
     changes = changes.withColumn("at", F.timestamp_micros("at")).withColumn("version", F.lit(directory.agg(F.max("version")).scalar()))
     states = states.select("code_key", "version", F.lit(None).cast("long").alias("edit_id"), "at", "emp_id").unionByName(changes)
     in_order = Window.partitionBy("code_key").orderBy("version", F.col("edit_id").asc_nulls_first())
@@ -72,8 +72,7 @@ def outlet_owner_history(spark: SparkSession, root: str, target: str | None = No
     return write_table(periods, target or f"{run_dir(spark, 'outlet_owner_history')}/owners")
 
 
-def _day_changes(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
-    start, edits = rows_and_edits(directory, edits)
+def _day_changes(start: list[dict], edits: list[dict]) -> list[tuple]:
     content = lambda rows: Counter((*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in rows)
     rows, done, before, out = [dict(r) for r in start], [], content(start), []
     for day in sorted({e["day"] for e in edits}):
@@ -85,7 +84,7 @@ def _day_changes(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd
         done, now = due, content(rows)
         out += [(datetime.date.fromordinal(719_163 + day), *row, now[row] - before[row]) for row in now.keys() | before.keys() if now[row] != before[row]]
         before = now
-    return pd.DataFrame(out, columns=["edit_date", *PLACED, "change"])
+    return out
 
 
 def daily_changes(directory: DataFrame, edits: DataFrame) -> DataFrame:
@@ -93,18 +92,17 @@ def daily_changes(directory: DataFrame, edits: DataFrame) -> DataFrame:
 
     An edit counts from the date it names, also if it arrived later; edits of all dates so far apply in order of arrival.
     """
-    rest, rows, some = by_outlet(directory, edits, F.floor(F.unix_micros("edited_at") / _DAY).alias("day"))
-    cells = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest.schema)
-    return rows.groupBy("key").cogroup(some.groupBy("key")).applyInPandas(_day_changes, f"edit_date date, {cells}, change long")
+    _, rows, some = by_outlet(directory, edits, F.floor(F.unix_micros("edited_at") / _DAY).alias("day"))
+    return fold_outlets(rows, some, _day_changes, _DAY_CHANGE, f"edit_date date, {PLACED_TYPES}, change long")
 
 
 def directory_on(directory: DataFrame, changes: DataFrame, date: datetime.date) -> DataFrame:
     """The directory of ``date`` in row order, from the rows it started with and the stored changes."""
     start = directory.select(F.lit(1).alias("grp"), F.col("row_seq").cast("bigint").alias("ord"), *DIRECTORY_COLUMNS, F.lit(1).cast("long").alias("change"))
-    rows = start.unionByName(changes.filter(F.col("edit_date") <= F.lit(date)).select(*PLACED, "change"))
-    rows = rows.groupBy(*PLACED).agg(F.sum("change").alias("copies")).filter("copies > 0")
+    rows = start.unionByName(changes.filter(F.col("edit_date") <= F.lit(date)).select(*PLACED.names, "change"))
+    rows = rows.groupBy(*PLACED.names).agg(F.sum("change").alias("copies")).filter("copies > 0")
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return assign_positions(rows.select(*PLACED), [F.col(c).asc_nulls_first() for c in PLACED]).select("position", *DIRECTORY_COLUMNS)
+    return assign_positions(rows.select(*PLACED.names), [F.col(c).asc_nulls_first() for c in PLACED.names]).select("position", *DIRECTORY_COLUMNS)
 
 
 def directory_daily_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

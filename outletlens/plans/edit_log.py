@@ -13,7 +13,10 @@ from the version that the replay started from.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from outletlens.sources.warehouse import list_dir, path_exists, read_version, ru
 
 BATCH_EDITS = 100_000
 FILLED = ("outlet_name", "emp_id", "emp_name", "branch", "address")  # what an upsert changes in a row it finds
+PLACED = pa.schema([("grp", pa.int32()), ("ord", pa.int64()), *[(c, pa.string()) for c in DIRECTORY_COLUMNS]])
+PLACED_TYPES = "grp int, ord long, " + ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS)
+_ROWS_AT_ONCE = 10_000
 
 
 def _key(row: dict) -> str:
@@ -63,17 +69,38 @@ def apply_edit(rows: list[dict], edit: dict) -> list[dict]:
     return rows
 
 
-def rows_and_edits(directory: pd.DataFrame, edits: pd.DataFrame) -> tuple[list[dict], list[dict]]:
-    """One group of :func:`by_outlet` as :func:`apply_edit` takes it, both in their order."""
-    rows = [r | {"place": (r["grp"], r["ord"])} for r in directory.astype(object).where(directory.notna(), None).to_dict("records")]
-    return sorted(rows, key=lambda r: r["place"]), edits.astype(object).where(edits.notna(), None).sort_values("edit_id").to_dict("records")
+def fold_outlets(rows: DataFrame, edits: DataFrame, fold: Callable[[list[dict], list[dict]], Iterable[tuple]], schema: pa.Schema, types: str) -> DataFrame:
+    """``fold`` of each outlet's rows and edits, as :func:`by_outlet` gives them; both are in their order and as :func:`apply_edit` takes them.
+
+    It returns tuples of ``schema``, which ``types`` states for Spark. Most outlets have few edits, so a task takes many
+    outlets at a time to Python; it holds one of them whole.
+    """
+    row, edit = (F.struct(*[c for c in df.columns if c != "key"]) for df in (rows, edits))
+    both = rows.select("key", row.alias("row")).unionByName(edits.select("key", edit.alias("edit")), allowMissingColumns=True)
+
+    def outlets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        found = (one for batch in batches for one in batch.to_pylist())
+        for _, group in groupby(found, key=lambda one: one["key"]):
+            own, changes = [], []
+            for one in group:
+                if one["row"] is not None:
+                    own.append(one["row"] | {"place": (one["row"]["grp"], one["row"]["ord"])})
+                else:
+                    changes.append(one["edit"])
+            yield from fold(sorted(own, key=lambda r: r["place"]), sorted(changes, key=lambda e: (e["edit_id"] is None, e["edit_id"])))
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = outlets(batches)
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*some), schema)], schema=schema)
+
+    return both.repartition("key").sortWithinPartitions("key").mapInArrow(folded, types)
 
 
-def _fold(key: tuple, directory: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
-    rows, edits = rows_and_edits(directory, edits)
+def _fold(rows: list[dict], edits: list[dict]) -> list[tuple]:
     for edit in edits:
         rows = apply_edit(rows, edit)
-    return pd.DataFrame([(*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in rows], columns=["grp", "ord", *DIRECTORY_COLUMNS])
+    return [(*r["place"], *[r[c] for c in DIRECTORY_COLUMNS]) for r in rows]
 
 
 def _with_clean(df: DataFrame, *more: F.Column) -> DataFrame:
@@ -118,7 +145,7 @@ def apply_edit_batch(directory: DataFrame, edits: DataFrame) -> DataFrame:
     Only outlets with edits are grouped; all other rows pass through.
     """
     rest, rows, edits = by_outlet(directory, edits)
-    current = rest.unionByName(rows.groupBy("key").cogroup(edits.groupBy("key")).applyInPandas(_fold, rest.schema))
+    current = rest.unionByName(fold_outlets(rows, edits, _fold, PLACED, PLACED_TYPES))
     order = [F.col("grp"), F.col("ord"), *[F.col(c).asc_nulls_first() for c in DIRECTORY_COLUMNS]]
     return assign_positions(current, order, name="row_seq").select("row_seq", *DIRECTORY_COLUMNS)
 
@@ -164,17 +191,20 @@ def apply_edits(spark: SparkSession, edits: DataFrame, base: DataFrame, target:
 
 
 def replay_edit_log(
-    spark: SparkSession, root: str, target: str | None = None, batch_edits: int = BATCH_EDITS, max_batches: int | None = None
+    spark: SparkSession, root: str, target: str | None = None, batch_edits: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Replay the edit log on the current directory; returns the directory after the last edit applied.
 
     ``target`` is the directory table written to; rerunning with the same ``target`` applies the edits that
-    it lacks. ``batch_edits`` bounds the edits of one version and ``max_batches`` the work of one call.
+    it lacks. ``batch_edits`` bounds the edits of one version and ``max_batches`` the work of one call. As each version
+    holds the whole directory, a version takes as many edits as the directory has rows, or 100,000 if that is more:
+    all versions together then grow with the log and the directory, not with their product.
     """
     target = target or f"{run_dir(spark, 'apply_directory_edit_log')}/{DIRECTORY}"
     base = current_rows(read_table(spark, root, DIRECTORY))
     ops.require_rows(base, "directory")
     edits = read_table(spark, root, "directory_edits")
+    batch_edits = batch_edits or max(BATCH_EDITS, base.count())
     current = apply_edits(spark, edits.limit(0), base, target)
     pending = _pending(edits, _applied(spark, target)).select("edit_id").distinct()
     numbered = assign_positions(pending, [F.col("edit_id")], name="n", start=0)

@@ -6,8 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from outletlens.plans.edit_log import apply_edit_batch, apply_edits, replay_edit_log
+from outletlens.plans import edit_log
+from outletlens.plans.edit_log import PLACED, PLACED_TYPES, apply_edit_batch, apply_edits, by_outlet, fold_outlets, replay_edit_log
 from outletlens.sources.tables import DIRECTORY_COLUMNS, current_rows, read_table
+from outletlens.sources.warehouse import list_dir
 
 EDITS = "edit_id long, action string, outlet_code string, center string, outlet_name string, emp_id string, emp_name string, branch string, address string, field string, value string"
 
@@ -32,6 +34,20 @@ def test_edits_of_one_outlet_follow_their_order(spark):
         ("N", "top"), ("Z9", "moved"), ("A1", "second"), *rest]
 
 
+def test_a_task_takes_many_outlets_and_keeps_each_together(spark):
+    rows = [(i, f"K{i % 3}", f"row {i}", "B", "C", "", "", "") for i in range(30)]
+    directory = spark.createDataFrame(rows, "row_seq long, " + ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS))
+    edits = spark.createDataFrame([_edit(i, "patch", f"k{i % 3}", field="center", value="C") for i in range(30)], EDITS)
+    _, some, changes = by_outlet(directory, edits)
+    told = lambda own, edits: [(len(own), len(edits), own[0]["clean"]["outlet_code"], *[str([e["edit_id"] for e in edits] == sorted(e["edit_id"] for e in edits))] * 6)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)  # an outlet's rows come in several batches
+    try:
+        found = fold_outlets(some, changes, told, PLACED, PLACED_TYPES).select("grp", "ord", "outlet_code", "center").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, found)) == [(10, 10, "K0", "True"), (10, 10, "K1", "True"), (10, 10, "K2", "True")]
+
+
 @pytest.fixture(scope="module")
 def whole(spark, data_dir):
     return sorted(map(str, replay_edit_log(spark, os.path.join(data_dir, "sf0.001")).collect()))
@@ -69,3 +85,10 @@ def test_edits_after_a_finished_replay_are_applied(spark, data_dir, tmp_path, wh
     late = replay_edit_log(spark, str(tmp_path), target=target)
     at_once = replay_edit_log(spark, str(tmp_path))
     assert sorted(map(str, late.collect())) == sorted(map(str, at_once.collect()))
+
+
+def test_a_long_log_writes_the_directory_once(spark, data_dir, tmp_path, whole, monkeypatch):
+    monkeypatch.setattr(edit_log, "BATCH_EDITS", 3)  # fewer than there are edits, which are fewer than the rows
+    rows = replay_edit_log(spark, os.path.join(data_dir, "sf0.001"), target=f"{tmp_path}/d").collect()
+    assert sorted(map(str, rows)) == whole
+    assert len(list_dir(f"{tmp_path}/d")) == 1
