@@ -43,6 +43,7 @@ MOST_WIDESPREAD = 2_000_000  # runs that all tasks are told to put last
 ROUNDS = 3  # at most, of checks against few nodes; what they miss is compared in full
 ORDERS = 5  # nodes that come first in so many orders are checked in each round
 _MET_BITS, _UNUSED_BITS = 26, 24
+_MARKED_NODES = (1 << _MET_BITS) - 5  # a prime, which deals out the nodes of all tasks evenly
 SAMPLED = 8  # one run in so many is used for these checks
 SLICES = 4  # of all hashes, told by their first two bits: whole sets are compared slice by slice
 
@@ -76,13 +77,21 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(sizes)
 
 
+def _brought(df: DataFrame) -> pa.Table:
+    """The few rows of ``df``. They are written first, which frees the shuffle files that led to them."""
+    table = scratch_table(df, "near_duplicates_told")
+    rows = table.toArrow()
+    discard(table)
+    return rows
+
+
 def _widespread_runs(sets: DataFrame, nodes: DataFrame) -> np.ndarray:
     """Runs that many nodes have, sorted. One node in 16 is asked, as the answer only decides which runs come last."""
     asked = sets.filter(F.col("set") % 16 == 0).join(nodes, F.col("at") == F.col("node"), "left_semi")
     total = asked.agg(F.sum("n")).first()[0] or 0
     least = max(2, total // MOST_WIDESPREAD)  # fewer than total / least runs can be found more often
     often = asked.select(F.explode("runs").alias("run")).groupBy("run").count().filter(F.col("count") > least)
-    return np.sort(often.select("run").toArrow()["run"].to_numpy())
+    return np.sort(_brought(often.select("run"))["run"].to_numpy())
 
 
 def _prefixes(sets: DataFrame, widespread: np.ndarray, met: np.ndarray | None = None) -> DataFrame:
@@ -100,22 +109,30 @@ def _prefixes(sets: DataFrame, widespread: np.ndarray, met: np.ndarray | None =
                 size = np.minimum(n + 1 + n * PERCENT // -100 + n // 12, n)
                 runs, row, place = ordered[spread(np.cumsum(n) - n, size)], np.repeat(np.arange(len(n)), size), spread(np.zeros(len(n), np.int64), size)
                 if met is not None:
-                    bit = runs >> _UNUSED_BITS & (1 << _MET_BITS) - 1
-                    kept = np.flatnonzero(met[bit >> 6] >> (bit & 63) & 1)
+                    kept = _marked(met, runs >> _UNUSED_BITS & (1 << _MET_BITS) - 1)
                     runs, row, place = runs[kept], row[kept], place[kept]
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row)), pa.array(n[row].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(runs)], names=["node", "n", "place", "run"])
 
     return sets.select("at", "n", "runs").mapInArrow(cut, "node long, n int, place int, run long")
 
 
+def _marks(bits: DataFrame) -> np.ndarray:
+    """A table of fixed size in which each ``bit`` of the rows is set."""
+    words = _brought(bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")))
+    marks = np.zeros(1 << _MET_BITS - 6, np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks
+
+
+def _marked(marks: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Where those of ``bits`` stand that are set in ``marks``."""
+    return np.flatnonzero(marks[bits >> 6] >> (bits & 63) & 1)
+
+
 def _met_runs(prefixes: DataFrame) -> np.ndarray:
     """A bit for each run that two prefixes have, and for some others: of fixed size, so that it holds back less the more runs there are."""
     often = prefixes.groupBy(F.shiftright("run", _UNUSED_BITS).alias("part")).count().filter("count > 1")
-    bit = often.select(F.col("part").bitwiseAND((1 << _MET_BITS) - 1).alias("bit"))
-    words = bit.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
-    met = np.zeros(1 << _MET_BITS - 6, np.int64)
-    met[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return met
+    return _marks(often.select(F.col("part").bitwiseAND((1 << _MET_BITS) - 1).alias("bit")))
 
 
 def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -156,23 +173,34 @@ def _least_common(a: str, b: str) -> Column:
     return F.ceil((F.col(a) + smaller) * PERCENT / (100 + PERCENT))
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node, n, and for each slice of all possible hashes the runs that lie there and how many come after it."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            some = batch.slice(start, 1000)
-            n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
-            row, slice_of = np.repeat(np.arange(len(n)), n), (found >> 62) + SLICES // 2
-            columns, left = [some.column(0), some.column(1)], n
-            for i in range(SLICES):
-                inside = slice_of == i
-                size = np.bincount(row[inside], minlength=len(n))
-                left = left - size
-                columns += [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(found[inside])), pa.array(left)]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *[f"{c}_{i}" for i in range(SLICES) for c in ("runs", "left")]])
+_SLICED = "node long, n long, " + ", ".join(f"runs_{i} array<long>, left_{i} long" for i in range(SLICES))
 
 
-_SLICED = "node long, n long, " + ", ".join(f"runs_{i} array<long>, left_{i} long" for i in range(SLICES))
+def _candidates(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """node, n, and for each slice of all possible hashes the runs that lie there and how many come after it.
+
+    Has every node of ``groups`` and, in large tables, some other rows, which no pair asks for. Tasks are told the nodes as
+    marks of fixed size, so that whole sets needn't be sent to other tasks to find theirs.
+    """
+    mark = lambda name: (F.col(name) % _MARKED_NODES).alias("bit")
+    marks = sets.sparkSession.sparkContext.broadcast(_marks(groups.select(mark("node"))))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = _marked(marks.value, batch.column(3).to_numpy())
+            for start in range(0, len(kept), 1000):
+                some = batch.take(pa.array(kept[start : start + 1000]))
+                n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
+                row, slice_of = np.repeat(np.arange(len(n)), n), (found >> 62) + SLICES // 2
+                columns, left = [some.column(0), some.column(1)], n
+                for i in range(SLICES):
+                    inside = slice_of == i
+                    size = np.bincount(row[inside], minlength=len(n))
+                    left = left - size
+                    columns += [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(found[inside])), pa.array(left)]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *[f"{c}_{i}" for i in range(SLICES) for c in ("runs", "left")]])
+
+    return sets.select("at", "n", "runs", mark("at")).mapInArrow(cut, _SLICED)
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -257,8 +285,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = scratch_table(sets.filter("n > 0").groupBy("set").agg(F.min("at").alias("node")), "near_duplicates_nodes")
     shared = _shared_runs(sets, nodes)
     groups = scratch_table(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
-    candidates = sets.select("at", "n", "runs").join(groups, F.col("at") == F.col("node"), "left_semi")
-    candidates = scratch_table(candidates.mapInArrow(_in_slices, _SLICED), "near_duplicates_candidates")
+    candidates = scratch_table(_candidates(sets, groups), "near_duplicates_candidates")
     rows = scratch_table(sets.drop("at", "runs"), "near_duplicates_rows")
     discard(sets)  # the largest table; only candidates are compared
     for turn in range(ROUNDS):

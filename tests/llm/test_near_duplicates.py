@@ -69,3 +69,16 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
     assert nd.keep_one_each(docs.limit(0)).count() == 0
+
+
+def test_whole_sets_stay_in_their_tasks_when_candidates_are_picked(spark, monkeypatch):
+    plans, write = {}, nd.scratch_table
+
+    def noted(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, job)
+
+    monkeypatch.setattr(nd, "scratch_table", noted)
+    docs = spark.createDataFrame([(*r, "clash") for r in _rows(4)], SCHEMA)
+    nd.near_duplicates(docs)
+    assert "Exchange" not in plans["near_duplicates_candidates"]
