@@ -24,10 +24,12 @@ get the smallest id of their group; null ids only count if a group has no other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,9 @@ MOST_WIDESPREAD = 2_000_000  # runs that all tasks are told to put last
 ROUNDS = 3  # at most, of checks against few nodes; what they miss is compared in full
 ORDERS = 5  # nodes that come first in so many orders are checked in each round
 _MET_BITS, _UNUSED_BITS = 26, 24
-_MARKED_NODES = (1 << _MET_BITS) - 5  # a prime, which deals out the nodes of all tasks evenly
 SAMPLED = 8  # one run in so many is used for these checks
-SLICES = 4  # of all hashes, told by their first two bits: whole sets are compared slice by slice
+SLICES = 4  # of all hashes, told by their first two bits: whole sets are stored and compared slice by slice
+PARTS = 4  # of all runs, told by their last two bits: prefixes meet part by part, so that only one part is on its way between tasks
 
 
 def sets_of_runs(texts: list[bytes]) -> list[np.ndarray]:
@@ -63,7 +65,11 @@ def sets_of_runs(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
+_SETS = "row struct<row: long, doc_id: long>, at long, set long, n long, " + ", ".join(f"runs_{i} array<long>, left_{i} long" for i in range(SLICES))
+
+
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's set: for each slice of all possible hashes the runs that lie there, and how many come after it."""
     first = TaskContext.get().partitionId() << 33  # a number for each row, kept with it
     for batch in batches:
         texts = batch.column(1).to_pylist()
@@ -71,12 +77,23 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = sets_of_runs([text or b"" for text in texts[some]])
             hashes = [int(mixed(mixed(s.view(np.uint64)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
             sizes = np.array([len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[some], pa.array(first + np.arange(len(sizes))), pa.array(hashes, pa.int64()), pa.array(sizes), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(sets)))],
-                names=["row", "at", "set", "n", "runs"])
+            columns = [batch.column(0)[some], pa.array(first + np.arange(len(sizes))), pa.array(hashes, pa.int64()), pa.array(sizes)]
+            found, left = np.concatenate(sets), sizes
+            row, slice_of = np.repeat(np.arange(len(sizes)), sizes), (found >> 62) + SLICES // 2
+            for i in range(SLICES):
+                inside = slice_of == i
+                size = np.bincount(row[inside], minlength=len(sizes))
+                left = left - size
+                columns += [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(found[inside])), pa.array(left)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "at", "set", "n", *[f"{c}_{i}" for i in range(SLICES) for c in ("runs", "left")]])
             first += len(sizes)
 
 
+def _runs() -> Column:
+    """All runs of a set, sorted."""
+    return F.concat(*[f"runs_{i}" for i in range(SLICES)]).alias("runs")
+
+
 def _brought(df: DataFrame) -> pa.Table:
     """The few rows of ``df``. They are written first, which frees the shuffle files that led to them."""
     table = scratch_table(df, "near_duplicates_told")
@@ -90,16 +107,19 @@ def _widespread_runs(sets: DataFrame, nodes: DataFrame) -> np.ndarray:
     asked = sets.filter(F.col("set") % 16 == 0).join(nodes, F.col("at") == F.col("node"), "left_semi")
     total = asked.agg(F.sum("n")).first()[0] or 0
     least = max(2, total // MOST_WIDESPREAD)  # fewer than total / least runs can be found more often
-    often = asked.select(F.explode("runs").alias("run")).groupBy("run").count().filter(F.col("count") > least)
+    often = asked.select(F.explode(_runs()).alias("run")).groupBy("run").count().filter(F.col("count") > least)
     return np.sort(_brought(often.select("run"))["run"].to_numpy())
 
 
-def _prefixes(sets: DataFrame, widespread: np.ndarray, met: np.ndarray | None = None) -> DataFrame:
-    """node, n, place and run for the lengthened prefix of each set; with ``met`` only runs whose bit is set there."""
-    shared = sets.sparkSession.sparkContext.broadcast((np.append(widespread, np.iinfo(np.int64).max), met))
+def _prefixes(sets: DataFrame, told: Broadcast, part: int = 0) -> DataFrame:
+    """node, n, place and run for the lengthened prefix of each set.
+
+    Tasks are ``told`` the widespread runs and, or None, marks of those that are met: then only the marked runs of one part are listed.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, met = shared.value
+        widespread, met = told.value
+        last = np.append(widespread, np.iinfo(np.int64).max)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
@@ -109,11 +129,12 @@ def _prefixes(sets: DataFrame, widespread: np.ndarray, met: np.ndarray | None =
                 size = np.minimum(n + 1 + n * PERCENT // -100 + n // 12, n)
                 runs, row, place = ordered[spread(np.cumsum(n) - n, size)], np.repeat(np.arange(len(n)), size), spread(np.zeros(len(n), np.int64), size)
                 if met is not None:
-                    kept = _marked(met, runs >> _UNUSED_BITS & (1 << _MET_BITS) - 1)
+                    kept = np.flatnonzero(runs % PARTS == part)
+                    kept = kept[_marked(met, runs[kept] >> _UNUSED_BITS & (1 << _MET_BITS) - 1)]
                     runs, row, place = runs[kept], row[kept], place[kept]
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row)), pa.array(n[row].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(runs)], names=["node", "n", "place", "run"])
 
-    return sets.select("at", "n", "runs").mapInArrow(cut, "node long, n int, place int, run long")
+    return sets.select("at", "n", _runs()).mapInArrow(cut, "node long, n int, place int, run long")
 
 
 def _marks(bits: DataFrame) -> np.ndarray:
@@ -125,8 +146,8 @@ def _marks(bits: DataFrame) -> np.ndarray:
 
 
 def _marked(marks: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Where those of ``bits`` stand that are set in ``marks``."""
-    return np.flatnonzero(marks[bits >> 6] >> (bits & 63) & 1)
+    """Which of ``bits`` are set in ``marks``."""
+    return (marks[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
 
 def _met_runs(prefixes: DataFrame) -> np.ndarray:
@@ -139,13 +160,15 @@ def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """run, node and what a match of the node needs: the runs of each chosen prefix that other nodes have too."""
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
     widespread = _widespread_runs(sets, nodes)
-    listed = _prefixes(sets, widespread, _met_runs(_prefixes(sets, widespread)))  # most runs are one text's own and stay where they are
-    often = lambda rows: rows.groupBy("run").agg(F.count("*").alias("nodes"), F.min("n").alias("least")).filter("nodes > 1")
-    # Rows with equal sets are still apart here: few runs are left when these are looked up.
-    found = scratch_table(listed.join(often(listed).select("run"), "run"), "near_duplicates_found")
-    found_of_nodes = found.join(nodes.select("node"), "node", "left_semi")
-    shared = scratch_table(found_of_nodes.join(often(found_of_nodes), "run").withColumn("late", F.col("place") >= short), "near_duplicates_shared")
-    discard(found)
+    tell = sets.sparkSession.sparkContext.broadcast
+    told = tell((widespread, _met_runs(_prefixes(sets, tell((widespread, None))))))  # most runs are one text's own and stay where they are
+    parts = []
+    for part in range(PARTS):
+        found = scratch_table(_prefixes(sets, told, part).join(nodes.select("node"), "node", "left_semi"), "near_duplicates_found")
+        often = found.groupBy("run").agg(F.count("*").alias("nodes"), F.min("n").alias("least")).filter("nodes > 1")
+        parts.append(scratch_table(found.join(often, "run").withColumn("late", F.col("place") >= short), "near_duplicates_shared"))
+        discard(found)
+    shared = reduce(DataFrame.union, parts)
     cost = F.sum(F.when(~F.col("late"), F.col("nodes") - 1))
     common = F.count(F.when(F.col("nodes") > COMMON, 1))
     # A partner's size is at least that of the smallest node with the run, so one match lies in a still shorter prefix.
@@ -163,7 +186,8 @@ def _shared_runs(sets: DataFrame, nodes: DataFrame) -> DataFrame:
         shared.join(costs, "node").filter("long or not late")
         .select("run", "node", "n", "place", "least", "first", "need", "common", "dense", (F.col("nodes") > COMMON).alias("is_common")),
         "near_duplicates_runs")
-    discard(shared)
+    for table in parts:
+        discard(table)
     return chosen
 
 
@@ -173,52 +197,40 @@ def _least_common(a: str, b: str) -> Column:
     return F.ceil((F.col(a) + smaller) * PERCENT / (100 + PERCENT))
 
 
-_SLICED = "node long, n long, " + ", ".join(f"runs_{i} array<long>, left_{i} long" for i in range(SLICES))
-
-
-def _candidates(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """node, n, and for each slice of all possible hashes the runs that lie there and how many come after it.
+def _asked(pairs: DataFrame) -> Column:
+    """Whether a set, told by ``at``, is one of ``pairs`` (a, b); in large tables also true of some others, which no pair asks for.
 
-    Has every node of ``groups`` and, in large tables, some other rows, which no pair asks for. Tasks are told the nodes as
-    marks of fixed size, so that whole sets needn't be sent to other tasks to find theirs.
+    Tasks are told the nodes as marks of fixed size, so that whole sets needn't be sent to other tasks to find theirs.
     """
-    mark = lambda name: (F.col(name) % _MARKED_NODES).alias("bit")
-    marks = sets.sparkSession.sparkContext.broadcast(_marks(groups.select(mark("node"))))
+    bit = lambda node: F.xxhash64(node).bitwiseAND((1 << _MET_BITS) - 1).alias("bit")  # hashed, as nodes of different tasks are numbered alike
+    marks = pairs.sparkSession.sparkContext.broadcast(_marks(pairs.select(bit("a")).union(pairs.select(bit("b")))))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = _marked(marks.value, batch.column(3).to_numpy())
-            for start in range(0, len(kept), 1000):
-                some = batch.take(pa.array(kept[start : start + 1000]))
-                n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
-                row, slice_of = np.repeat(np.arange(len(n)), n), (found >> 62) + SLICES // 2
-                columns, left = [some.column(0), some.column(1)], n
-                for i in range(SLICES):
-                    inside = slice_of == i
-                    size = np.bincount(row[inside], minlength=len(n))
-                    left = left - size
-                    columns += [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(found[inside])), pa.array(left)]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *[f"{c}_{i}" for i in range(SLICES) for c in ("runs", "left")]])
+    @F.pandas_udf("boolean")
+    def asked(bits: pd.Series) -> pd.Series:
+        return pd.Series(_marked(marks.value, bits.to_numpy()))
 
-    return sets.select("at", "n", "runs", mark("at")).mapInArrow(cut, _SLICED)
+    return asked(bit("at"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough.
 
-    ``sets`` has them in slices. One slice at a time is sent and compared, and a pair leaves once what is left of both sets
-    can't make up for the runs that they lack in common: most pairs that don't link do so after the first.
+    One slice of the sets at a time is picked, sent and compared, and a pair leaves once what is left of both sets can't
+    make up for the runs that they lack in common: most pairs that don't link do so after the first.
     """
-    asked = scratch_table(pairs.select("a", "b", F.lit(0).alias("common")), "near_duplicates_pairs")  # frees what led to them
+    pairs = scratch_table(pairs.select("a", "b", F.lit(0).alias("common")), "near_duplicates_pairs")  # frees what led to them
+    is_asked = _asked(pairs)
     for i in range(SLICES):
-        of = lambda side: sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{name}_{side}") for c, name in (("n", "n"), (f"runs_{i}", "runs"), (f"left_{i}", "left"))])
+        candidates = scratch_table(sets.select("at", "n", f"runs_{i}", f"left_{i}").filter(is_asked), "near_duplicates_candidates")
+        of = lambda side: candidates.select(F.col("at").alias(side), *[F.col(c).alias(f"{name}_{side}") for c, name in (("n", "n"), (f"runs_{i}", "runs"), (f"left_{i}", "left"))])
         common = F.col("common") + F.size(F.array_intersect("runs_a", "runs_b"))
         most = F.col("so_far") + F.least("left_a", "left_b")
-        compared = asked.join(of("b"), "b").join(of("a"), "a").withColumn("so_far", common)
+        compared = pairs.join(of("b"), "b").join(of("a"), "a").withColumn("so_far", common)
         near = compared.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b")))
-        before, asked = asked, scratch_table(near.select("a", "b", F.col("so_far").alias("common")), "near_duplicates_pairs")
+        before, pairs = pairs, scratch_table(near.select("a", "b", F.col("so_far").alias("common")), "near_duplicates_pairs")
         discard(before)
-    return asked.select("a", "b")
+        discard(candidates)
+    return pairs.select("a", "b")
 
 
 def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -281,21 +293,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """row (a hash of id and text), doc_id, n_shingles and component_id for each row of ``docs``."""
     keyed = docs.select(F.xxhash64(docs.doc_id, docs.text).alias("row"), docs.doc_id.cast("long").alias("doc_id"), docs.text.cast("binary").alias("text"))
     ids = F.struct("row", "doc_id")
-    sets = scratch_table(keyed.select(ids.alias("row"), "text").mapInArrow(_read_sets, "row struct<row: long, doc_id: long>, at long, set long, n long, runs array<long>"), "near_duplicates_sets")
+    sets = scratch_table(keyed.select(ids.alias("row"), "text").mapInArrow(_read_sets, _SETS), "near_duplicates_sets")
     nodes = scratch_table(sets.filter("n > 0").groupBy("set").agg(F.min("at").alias("node")), "near_duplicates_nodes")
     shared = _shared_runs(sets, nodes)
     groups = scratch_table(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
-    candidates = scratch_table(_candidates(sets, groups), "near_duplicates_candidates")
-    rows = scratch_table(sets.drop("at", "runs"), "near_duplicates_rows")
-    discard(sets)  # the largest table; only candidates are compared
+    rows = scratch_table(sets.select("row", "set", "n"), "near_duplicates_rows")
     for turn in range(ROUNDS):
-        links = _links(_first_checks(shared, groups, turn), candidates)
+        links = _links(_first_checks(shared, groups, turn), sets)
         if links.isEmpty():
             break
         groups = merge_groups(groups, links)
-    groups = merge_groups(groups, _links(_remaining_pairs(shared, groups), candidates))
+    groups = merge_groups(groups, _links(_remaining_pairs(shared, groups), sets))
     discard(shared)
-    discard(candidates)
+    discard(sets)
     groups = nodes.join(groups, "node", "left").select("set", F.coalesce("group", "node").alias("group"))
     named = rows.select("row.row", "row.doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(groups, "set", "left")
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id")).filter("group is not null")

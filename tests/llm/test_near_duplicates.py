@@ -82,3 +82,25 @@ def test_whole_sets_stay_in_their_tasks_when_candidates_are_picked(spark, monkey
     docs = spark.createDataFrame([(*r, "clash") for r in _rows(4)], SCHEMA)
     nd.near_duplicates(docs)
     assert "Exchange" not in plans["near_duplicates_candidates"]
+
+
+def test_only_a_share_is_sent_at_a_time(spark, monkeypatch):
+    asked, picked, found, write = set(), set(), [], nd.scratch_table
+
+    def noted(df, job):
+        table = write(df, job)
+        if job == "near_duplicates_pairs":
+            asked.update(node for r in table.collect() for node in (r.a, r.b))
+        elif job == "near_duplicates_candidates":
+            nodes = {r[0] for r in table.collect()}
+            assert nodes <= asked  # whole sets of other texts stay where they are
+            picked.update(nodes)
+        elif job == "near_duplicates_found":
+            found.append(table.count())
+        return table
+
+    monkeypatch.setattr(nd, "scratch_table", noted)
+    docs = spark.createDataFrame([(*r, "clash") for r in _rows(5)], SCHEMA).repartition(4)
+    nd.near_duplicates(docs)
+    assert picked
+    assert max(found) < sum(found) / 2
