@@ -120,16 +120,20 @@ def _prefixes(sets: DataFrame, told: Broadcast, part: int = 0) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widespread, met = told.value
         last = np.append(widespread, np.iinfo(np.int64).max)
+        likely = np.zeros(1 << 22, bool)  # by a run's last bits: most runs needn't be looked up
+        likely[widespread & len(likely) - 1] = True
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
                 n, found = some.column(1).to_numpy(), some.column(2).flatten().to_numpy()
-                late = last[np.searchsorted(last, found)] == found
+                late = likely[found & len(likely) - 1]
+                unsure = found[late]
+                late[late] = last[np.searchsorted(last, unsure)] == unsure
                 ordered = found[np.argsort(2 * np.repeat(np.arange(len(n)), n) + late, kind="stable")]
                 size = np.minimum(n + 1 + n * PERCENT // -100 + n // 12, n)
                 runs, row, place = ordered[spread(np.cumsum(n) - n, size)], np.repeat(np.arange(len(n)), size), spread(np.zeros(len(n), np.int64), size)
                 if met is not None:
-                    kept = np.flatnonzero(runs % PARTS == part)
+                    kept = np.flatnonzero(runs & PARTS - 1 == part)
                     kept = kept[_marked(met, runs[kept] >> _UNUSED_BITS & (1 << _MET_BITS) - 1)]
                     runs, row, place = runs[kept], row[kept], place[kept]
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row)), pa.array(n[row].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(runs)], names=["node", "n", "place", "run"])
